@@ -125,12 +125,12 @@ def welch_pairs(gm: DataFrame, group: str, by=(), pairs=None) -> DataFrame:
         for p1, p2 in pairs:
             cond = cond | ((F.col("g1") == F.lit(p1)) & (F.col("g2") == F.lit(p2)))
         joined = joined.where(cond)
-    v1 = F.col("var1") / F.col("n1")
-    v2 = F.col("var2") / F.col("n2")
+    v1 = F.try_divide(F.col("var1"), F.col("n1"))
+    v2 = F.try_divide(F.col("var2"), F.col("n2"))
     joined = joined.withColumn("_v1", v1).withColumn("_v2", v2)
     vs = F.col("_v1") + F.col("_v2")
-    wdf = F.when(vs > 0, vs * vs / (F.col("_v1") * F.col("_v1") / (F.col("n1") - 1)
-                                    + F.col("_v2") * F.col("_v2") / (F.col("n2") - 1)))
+    wdf = F.when(vs > 0, F.try_divide(vs * vs, F.try_divide(F.col("_v1") * F.col("_v1"), F.col("n1") - 1)
+                                      + F.try_divide(F.col("_v2") * F.col("_v2"), F.col("n2") - 1)))
     return joined.withColumn("_vs", vs).withColumn("df", wdf)
 
 
@@ -166,7 +166,7 @@ def anova_from_moments(gm: DataFrame, by=()) -> DataFrame:
     keys = _by(by)
     w = Window.partitionBy(*keys)
     gm = gm.withColumn("_ss", F.coalesce(F.col("var") * (F.col("n") - 1), F.lit(0.0)))
-    gm = gm.withColumn("_grand", F.sum(F.col("n") * F.col("mean")).over(w) / F.sum("n").over(w))
+    gm = gm.withColumn("_grand", F.try_divide(F.sum(F.col("n") * F.col("mean")).over(w), F.sum("n").over(w)))
     g = gm.groupBy(*keys).agg(
         F.count("*").alias("k"), F.sum("n").alias("n_total"),
         F.sum(F.col("n") * F.pow(F.col("mean") - F.col("_grand"), 2)).alias("ss_between"),
@@ -174,7 +174,8 @@ def anova_from_moments(gm: DataFrame, by=()) -> DataFrame:
     g = g.where((F.col("k") >= 2) & (F.col("n_total") > F.col("k")))
     g = g.withColumn("df1", F.col("k") - 1).withColumn("df2", F.col("n_total") - F.col("k"))
     f = F.when(F.col("ss_within") > 0,
-               (F.col("ss_between") / F.col("df1")) / (F.col("ss_within") / F.col("df2")))
+               F.try_divide(F.try_divide(F.col("ss_between"), F.col("df1")),
+                            F.try_divide(F.col("ss_within"), F.col("df2"))))
     g = g.withColumn("f", f)
     return g.withColumn("p", dist.f_sf(F.col("f"), F.col("df1"), F.col("df2")))
 
@@ -204,17 +205,17 @@ def welch_anova_from_moments(gm: DataFrame, by=()) -> DataFrame:
     gm = gm.where((F.col("n") >= 2) & (F.col("var") > 0)).withColumn("_w", F.col("n") / F.col("var"))
     w = Window.partitionBy(*keys)
     gm = (gm.withColumn("_W", F.sum("_w").over(w))
-            .withColumn("_mt", F.sum(F.col("_w") * F.col("mean")).over(w) / F.sum("_w").over(w)))
+            .withColumn("_mt", F.try_divide(F.sum(F.col("_w") * F.col("mean")).over(w), F.sum("_w").over(w))))
     g = gm.groupBy(*keys).agg(
         F.count("*").alias("k"),
         F.sum(F.col("_w") * F.pow(F.col("mean") - F.col("_mt"), 2)).alias("_num"),
-        F.sum(F.pow(1 - F.col("_w") / F.col("_W"), 2) / (F.col("n") - 1)).alias("_hs"))
+        F.sum(F.try_divide(F.pow(1 - F.try_divide(F.col("_w"), F.col("_W")), 2), F.col("n") - 1)).alias("_hs"))
     g = g.where(F.col("k") >= 2)
     k = F.col("k").cast("double")
-    h = F.col("_hs") / (k * k - 1)
+    h = F.try_divide(F.col("_hs"), k * k - 1)
     g = g.withColumn("_h", h)
-    g = (g.withColumn("f", F.col("_num") / ((k - 1) * (1 + 2 * (k - 2) * F.col("_h"))))
-          .withColumn("df1", k - 1).withColumn("df2", 1 / (3 * F.col("_h"))))
+    g = (g.withColumn("f", F.try_divide(F.col("_num"), (k - 1) * (1 + 2 * (k - 2) * F.col("_h"))))
+          .withColumn("df1", k - 1).withColumn("df2", F.try_divide(F.lit(1.0), 3 * F.col("_h"))))
     return g.withColumn("p", dist.f_sf(F.col("f"), F.col("df1"), F.col("df2")))
 
 
@@ -241,7 +242,7 @@ def games_howell(df: DataFrame, value: str, group: str, by=(), level: float = 0.
     se = F.sqrt(F.col("_vs") / 2)
     est = F.col("mean2") - F.col("mean1")
     pr = pr.withColumn("estimate", est).withColumn("_se", se)
-    pr = pr.withColumn("q", F.abs(F.col("estimate")) / F.col("_se"))
+    pr = pr.withColumn("q", F.try_divide(F.abs(F.col("estimate")), F.col("_se")))
     r = dist.tukey_ppf(F.lit(level), F.col("_k"), F.col("df"))
     pr = pr.withColumn("_r", r)
     return pr.select(*keys, "g1", "g2", "estimate", "q", "df",
