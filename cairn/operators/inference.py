@@ -204,12 +204,12 @@ def welch_anova_from_moments(gm: DataFrame, by=()) -> DataFrame:
     keys = _by(by)
     gm = gm.where((F.col("n") >= 2) & (F.col("var") > 0)).withColumn("_w", F.col("n") / F.col("var"))
     w = Window.partitionBy(*keys)
-    gm = (gm.withColumn("_W", F.sum("_w").over(w))
+    gm = (gm.withColumn("_wsum", F.sum("_w").over(w))
             .withColumn("_mt", F.try_divide(F.sum(F.col("_w") * F.col("mean")).over(w), F.sum("_w").over(w))))
     g = gm.groupBy(*keys).agg(
         F.count("*").alias("k"),
         F.sum(F.col("_w") * F.pow(F.col("mean") - F.col("_mt"), 2)).alias("_num"),
-        F.sum(F.try_divide(F.pow(1 - F.try_divide(F.col("_w"), F.col("_W")), 2), F.col("n") - 1)).alias("_hs"))
+        F.sum(F.try_divide(F.pow(1 - F.try_divide(F.col("_w"), F.col("_wsum")), 2), F.col("n") - 1)).alias("_hs"))
     g = g.where(F.col("k") >= 2)
     k = F.col("k").cast("double")
     h = F.try_divide(F.col("_hs"), k * k - 1)

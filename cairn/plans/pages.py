@@ -7,7 +7,7 @@ yields any series row is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import dist
@@ -20,7 +20,11 @@ from cairn.session import read_table
 
 MONTH_COLS = [f"m{m}" for m in range(1, 13)]
 WIDE_COLS = MONTH_COLS + ["year_avg"]
-SPRING_MEAN = (31 * F.col("m3") + 30 * F.col("m4") + 31 * F.col("m5")) / 92.0
+
+
+def spring_mean() -> Column:
+    """Mean of March to May weighted by their days (31, 30, 31)."""
+    return (31 * F.col("m3") + 30 * F.col("m4") + 31 * F.col("m5")) / 92.0
 
 
 def station_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +96,7 @@ def station_climate_tests(spark, folder, level: float = 0.9):
     x = F.col("year_avg")
     g = wide.groupBy("station_id").agg(
         F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("_s"), F.var_samp(x).alias("_v"),
-        F.avg(F.when(F.col("m3").isNotNull() & F.col("m4").isNotNull() & F.col("m5").isNotNull(), SPRING_MEAN))
+        F.avg(F.when(F.col("m3").isNotNull() & F.col("m4").isNotNull() & F.col("m5").isNotNull(), spring_mean()))
         .alias("spring_mean"))
     ok = F.col("n") >= 2
     se = F.col("_s") / F.sqrt(F.col("n"))
