@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cairn.functions import dist
 from cairn.functions import special as S
 from cairn.operators.describe import _by, finite, join_groups, measurements
+from cairn.session import spread
 
 
 def moments(df: DataFrame, value: str, by=()) -> DataFrame:
@@ -238,7 +239,8 @@ def games_howell(df: DataFrame, value: str, group: str, by=(), level: float = 0.
     gm = gm.withColumn("_k", F.count("*").over(Window.partitionBy(*keys)))
     pr = welch_pairs(gm, group, keys)
     kk = gm.select(*keys, "_k").distinct()
-    pr = join_groups(pr, kk, keys)
+    # each pair row runs two studentized-range quadratures
+    pr = spread(join_groups(pr, kk, keys))
     se = F.sqrt(F.col("_vs") / 2)
     est = F.col("mean2") - F.col("mean1")
     pr = pr.withColumn("estimate", est).withColumn("_se", se)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cairn.operators import classify as C
 from cairn.operators import describe as D
 from cairn.operators import prepare as PR
-from cairn.session import checkpoint_root, read_table
+from cairn.session import checkpoint_root, ensure_parallel, read_table
 
 # Allowed values of the model columns, as exported by the permit office.
 PERMIT_TYPES = ("Electrical", "Bldg-Alter/Repair", "Plumbing", "HVAC", "Fire Sprinkler", "Bldg-Addition",
@@ -120,7 +120,7 @@ def permit_sample_split(spark, folder):
 def _encoded(spark, folder):
     cleaned = permit_clean(spark, folder)
     enc = C.encode_pipeline(FEATURES, LABEL).fit(cleaned)
-    data = enc.transform(sample_split(cleaned))
+    data = enc.transform(ensure_parallel(sample_split(cleaned)))
     labels = enc.stages[0].labelsArray[-1]
     return data, labels
 

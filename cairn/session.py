@@ -78,3 +78,24 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(full, os.path.relpath(full, base))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df, *cols):
+    """Hash-partition a small, CPU-heavy table over all cores.
+
+    Aggregated rows (one per group or pair) are few and adaptive execution
+    packs them into one partition; when each row then runs an expensive
+    function (a quadrature, a model fit) they are spread out again.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *cols) if cols else df.repartition(n)
+
+
+def ensure_parallel(df):
+    """Repartition a scan-derived table that has fewer partitions than cores.
+
+    Iterative learners run one task per partition on every pass, so a small
+    file read as one split would leave the other cores idle.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
