@@ -324,3 +324,59 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=(),
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     g = g.select(*keys, "n", F.posexplode(F.arrays_zip(probs_arr.alias("q"), F.col("_v").alias("value"))))
     return g.select(*keys, F.col("col.q").alias("q"), F.col("col.value").alias("value"), "n")
+
+
+def banded_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=(), eps: float = 1e-5) -> DataFrame:
+    """Exact type-7 quantiles for groups too large for one task: (by..., q, value).
+
+    A Greenwald-Khanna sketch (``percentile_approx`` with rank error below
+    eps n) brackets each target rank 1 + (n - 1) q between two observed
+    values. Rows below the lower bracket are only counted; the thin band
+    between the brackets (about 4 eps n rows) is ranked with a window, and
+    the two order statistics around the target are interpolated. Groups
+    under 2/eps rows are ranked whole. No step holds a large group whole.
+    """
+    keys = _by(by)
+    m = measurements(df, value, keys)
+    x = F.col("x")
+    brackets = []
+    for p in probs:
+        brackets += [max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)]
+    acc = int(round(1 / eps))
+    stats = m.groupBy(*keys).agg(F.count(x).alias("_n"), F.percentile_approx(x, brackets, acc).alias("_b"))
+    qs = F.array(*[F.lit(float(p)) for p in probs])
+    los = F.array(*[F.col("_b")[2 * i] for i in range(len(probs))])
+    his = F.array(*[F.col("_b")[2 * i + 1] for i in range(len(probs))])
+    t = stats.select(*keys, "_n", F.explode(F.arrays_zip(qs.alias("q"), los.alias("lo"), his.alias("hi"))).alias("_t"))
+    t = t.select(*keys, "_n", F.col("_t.q").alias("q"), F.col("_t.lo").alias("_lo"), F.col("_t.hi").alias("_hi"))
+    pos = 1 + (F.col("_n") - 1) * F.col("q")
+    t = t.withColumn("_pos", pos).withColumn("_r1", F.floor(pos)).withColumn("_r2", F.ceil(pos))
+    j = join_groups(m, t, keys)
+    # below 2/eps rows the brackets can be narrower than one rank step, so
+    # such a (bounded) group is ranked whole
+    whole = F.col("_n") < F.lit(int(2 / eps))
+    below = j.groupBy(*keys, "q").agg(F.count_if(~whole & (x < F.col("_lo"))).alias("_off"))
+    band = j.where(whole | ((x >= F.col("_lo")) & (x <= F.col("_hi"))))
+    w = Window.partitionBy(*keys, "q").orderBy(x)
+    band = join_groups(band, below, keys + ["q"]).withColumn("_rank", F.row_number().over(w) + F.col("_off"))
+    hit = band.where((F.col("_rank") == F.col("_r1")) | (F.col("_rank") == F.col("_r2")))
+    g = hit.groupBy(*keys, "q").agg(
+        F.first("_pos").alias("_pos"), F.first("_r1").alias("_r1"),
+        F.max(F.when(F.col("_rank") == F.col("_r1"), x)).alias("_v1"),
+        F.max(F.when(F.col("_rank") == F.col("_r2"), x)).alias("_v2"))
+    val = F.col("_v1") + (F.col("_pos") - F.col("_r1")) * (F.col("_v2") - F.col("_v1"))
+    return g.select(*keys, "q", val.alias("value"))
+
+
+def large_group_profile(df: DataFrame, value: str, by=()) -> DataFrame:
+    """n, min, max, q1, median, q3, mean and sd with banded exact quartiles."""
+    keys = _by(by)
+    x = F.col("x")
+    base = measurements(df, value, keys).groupBy(*keys).agg(
+        F.count(x).alias("n"), F.min(x).alias("min"), F.max(x).alias("max"), F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("sd"))
+    q = banded_quantiles(df, value, [0.25, 0.5, 0.75], keys)
+    wide = q.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == p, F.col("value"))).alias(n)
+                                  for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    out = join_groups(base, wide, keys, "left")
+    return out.select(*keys, "n", "min", "max", "q1", "median", "q3", "mean", "sd")

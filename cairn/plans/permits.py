@@ -87,7 +87,9 @@ def permit_district_numbers(spark, folder):
 
 def permit_valuation_profile(spark, folder):
     raw = permits(spark, folder).withColumn("permit_type", PR.trim_ws("permit_type"))
-    p = D.profile(raw, "valuation", ["permit_type"])
+    # one permit type may hold a large share of all rows: quartiles come from
+    # a sketch-bracketed band, never from a whole group in one task
+    p = D.large_group_profile(raw, "valuation", ["permit_type"])
     groups = raw.select("permit_type").distinct()
     out = D.join_groups(groups, p, ["permit_type"], "left")
     return out.select("permit_type", F.coalesce("n", F.lit(0)).alias("n"), "min", "max", "q1", "median", "q3",

@@ -98,3 +98,20 @@ def test_durbin_watson_of_line_residuals(paired):
     res = fit.join(paired.select("id", "x", "y"), ["x", "y"]).dropDuplicates(["id"])
     d = R.durbin_watson(res, "residual", "id", ["g"]).first()["d"]
     assert d == pytest.approx(1.928091, abs=1e-6)
+
+
+def test_banded_quantiles_are_exact(spark):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(5)
+    big = [float(rnd.randint(0, 900)) for _ in range(30000)]
+    rows = [("big", v) for v in big] + [("small", float(i)) for i in range(7)] + [("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    # eps = 1e-3 sends the 30,000-row group through the sketch-bracketed band
+    got = {(r["g"], r["q"]): r["value"] for r in D.banded_quantiles(df, "v", probs, ["g"], eps=1e-3).collect()}
+    for q in probs:
+        assert got[("big", q)] == pytest.approx(float(np.quantile(big, q)))
+        assert got[("small", q)] == pytest.approx(float(np.quantile(np.arange(7.0), q)))
