@@ -33,10 +33,13 @@ def split_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current readings, rejected rows with reason)."""
     tagged = raw.withColumn("reason", reject_reason(F.col("month"), F.col("temp_c")))
     rejects = tagged.where(F.col("reason").isNotNull())
-    valid = tagged.where(F.col("reason").isNull())
+    # Clustering valid readings by station once serves every later step:
+    # the key (station, year, month) and the groupings by station and month
+    # or by station all reuse this partitioning, so jobs shuffle the
+    # readings once. A station's readings are bounded by its years.
+    valid = tagged.where(F.col("reason").isNull()).repartition("station_id")
     # max over (loaded_at, temp_c, source): the latest load wins, then the
-    # larger value; exact copies collapse. Partial aggregation keeps the
-    # shuffle to one row per key and map task.
+    # larger value; exact copies collapse.
     latest = (valid.groupBy("station_id", "year", "month")
               .agg(F.max(F.struct("loaded_at", "temp_c", "source")).alias("_k"))
               .select("station_id", "year", "month", F.col("_k.temp_c").alias("temp_c"),
