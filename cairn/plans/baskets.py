@@ -223,3 +223,17 @@ SELECT p.a || ',' || p.b AS items, coalesce(h.freq, 0) AS freq,
        coalesce(h.freq, 0) / (SELECT count(*) FROM b)::DOUBLE AS support
 FROM p LEFT JOIN h USING (a, b)
 """
+
+BASKET_TAXONOMY_EXPAND_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT parent, child FROM item_tree),
+anc(node, ancestor) AS (
+  SELECT child, parent FROM e
+  UNION
+  SELECT anc.node, e.parent FROM anc JOIN e ON e.child = anc.ancestor),
+b AS ({BASKET_SETS_SQL}),
+x AS (SELECT tid, unnest(items) AS node FROM b),
+c AS (SELECT x.tid, list_sort(list_distinct(list(anc.ancestor))) AS cats FROM x JOIN anc USING (node) GROUP BY x.tid)
+SELECT b.tid, coalesce(c.cats, []::VARCHAR[]) AS categories,
+       list_sort(list_distinct(list_concat(b.items, coalesce(c.cats, []::VARCHAR[])))) AS items_and_categories
+FROM b LEFT JOIN c USING (tid)
+"""

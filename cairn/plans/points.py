@@ -12,11 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import describe as D
 from cairn.operators import multivariate as MV
 from cairn.operators.describe import join_groups
 from cairn.session import read_table, ship_package
 
-D = 5
+DIMS = 5
 N_LANDMARKS = 256
 
 
@@ -25,42 +26,42 @@ def points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete(spark, folder) -> DataFrame:
-    return MV.complete_points(points(spark, folder), "features", D)
+    return MV.complete_points(points(spark, folder), "features", DIMS)
 
 
 def points_mean_vector(spark, folder):
-    return MV.mean_vector(complete(spark, folder), "features", D, ["cls"])
+    return MV.mean_vector(complete(spark, folder), "features", DIMS, ["cls"])
 
 
 def points_covariance(spark, folder):
-    return MV.covariance(complete(spark, folder), "features", D, ["cls"], ddof=1)
+    return MV.covariance(complete(spark, folder), "features", DIMS, ["cls"], ddof=1)
 
 
 def points_generalized_variance(spark, folder):
-    return MV.generalized_variance(complete(spark, folder), "features", D, ["cls"], ddof=0)
+    return MV.generalized_variance(complete(spark, folder), "features", DIMS, ["cls"], ddof=0)
 
 
 def points_principal_axes(spark, folder):
-    return MV.principal_axes(complete(spark, folder), "features", D, ["cls"])
+    return MV.principal_axes(complete(spark, folder), "features", DIMS, ["cls"])
 
 
 def points_centered(spark, folder):
     pts = complete(spark, folder)
-    means = MV.moment_matrix(pts, "features", D, ["cls"], 1).select("cls", F.col("mean").alias("_mean"))
+    means = MV.moment_matrix(pts, "features", DIMS, ["cls"], 1).select("cls", F.col("mean").alias("_mean"))
     j = join_groups(pts, means, ["cls"])
     return j.select("point_id", "cls", F.zip_with("features", "_mean", lambda x, m: x - m).alias("centered"))
 
 
 def points_pca_scores(spark, folder):
-    return MV.pca_scores(complete(spark, folder), "features", D, "point_id")
+    return MV.pca_scores(complete(spark, folder), "features", DIMS, "point_id")
 
 
 def points_distance_pca(spark, folder):
-    return MV.distance_pca(complete(spark, folder), "features", D, "point_id")
+    return MV.distance_pca(complete(spark, folder), "features", DIMS, "point_id")
 
 
 def points_rbf_pca(spark, folder):
-    return MV.rbf_pca(complete(spark, folder), "features", D, "point_id", n_landmarks=N_LANDMARKS)
+    return MV.rbf_pca(complete(spark, folder), "features", DIMS, "point_id", n_landmarks=N_LANDMARKS)
 
 
 def points_sqdist_landmarks(spark, folder):
@@ -72,6 +73,12 @@ def first_variable_models(pts: DataFrame) -> DataFrame:
     return MV.normal_models(pts, F.col("features")[0], "cls")
 
 
+def points_first_variable_curves(spark, folder, points_per_curve: int = 100):
+    """Fitted normal density of the first variable per class on an even grid (report side output)."""
+    pts = complete(spark, folder).withColumn("x1", F.col("features")[0])
+    return D.normal_curve(pts, "x1", points_per_curve, ["cls"])
+
+
 def points_likeliest_class(spark, folder):
     pts = complete(spark, folder)
     return MV.likeliest_group(pts, F.col("features")[0], first_variable_models(pts), "cls", "point_id")
@@ -84,10 +91,10 @@ def points_class_crossings(spark, folder):
 def points_moments_report(spark, folder):
     """n, n_dropped, mean, population-covariance determinant and leading sample axis per class."""
     raw = points(spark, folder)
-    ok = MV.is_complete("features", D)
-    pop = MV.moment_matrix(raw, "features", D, ["cls"], 0, where=ok,
+    ok = MV.is_complete("features", DIMS)
+    pop = MV.moment_matrix(raw, "features", DIMS, ["cls"], 0, where=ok,
                            extra={"n_dropped": F.count_if(~ok)})
-    samp = MV.moment_matrix(raw, "features", D, ["cls"], 1, where=ok).select("cls", F.col("cov").alias("scov"))
+    samp = MV.moment_matrix(raw, "features", DIMS, ["cls"], 1, where=ok).select("cls", F.col("cov").alias("scov"))
     m = join_groups(pop, samp, ["cls"])
 
     def run(batches):
@@ -95,8 +102,8 @@ def points_moments_report(spark, folder):
             gv, lam, axis = [], [], []
             for _, r in pdf.iterrows():
                 big = r["n"] >= 2
-                a = MV._matrix(r["cov"], D) if big else None
-                b = MV._matrix(r["scov"], D) if big else None
+                a = MV._matrix(r["cov"], DIMS) if big else None
+                b = MV._matrix(r["scov"], DIMS) if big else None
                 gv.append(None if a is None else float(np.linalg.det(a)))
                 if b is None:
                     lam.append(None)
@@ -121,25 +128,25 @@ _COMPLETE = "features IS NOT NULL AND len(features) = 5 AND list_bool_and(list_t
 POINTS_MEAN_VECTOR_SQL = f"""
 WITH p AS (SELECT * FROM points WHERE {_COMPLETE})
 {" UNION ALL ".join(f"SELECT cls, {i + 1} AS dim, count(*) AS n, avg(features[{i + 1}]) AS mean FROM p GROUP BY cls"
-                    for i in range(D))}
+                    for i in range(DIMS))}
 """
 
 POINTS_COVARIANCE_SQL = f"""
 WITH p AS (SELECT * FROM points WHERE {_COMPLETE})
 {" UNION ALL ".join(f"SELECT cls, {i + 1} AS i, {j + 1} AS j, covar_samp(features[{i + 1}], features[{j + 1}]) AS cov"
-                    f" FROM p GROUP BY cls" for i in range(D) for j in range(D))}
+                    f" FROM p GROUP BY cls" for i in range(DIMS) for j in range(DIMS))}
 """
 
 POINTS_CENTERED_SQL = f"""
 WITH p AS (SELECT * FROM points WHERE {_COMPLETE}),
-m AS (SELECT cls, {", ".join(f"avg(features[{i + 1}]) AS m{i + 1}" for i in range(D))} FROM p GROUP BY cls)
-SELECT point_id, p.cls, [{", ".join(f"features[{i + 1}] - m{i + 1}" for i in range(D))}] AS centered
+m AS (SELECT cls, {", ".join(f"avg(features[{i + 1}]) AS m{i + 1}" for i in range(DIMS))} FROM p GROUP BY cls)
+SELECT point_id, p.cls, [{", ".join(f"features[{i + 1}] - m{i + 1}" for i in range(DIMS))}] AS centered
 FROM p JOIN m ON p.cls IS NOT DISTINCT FROM m.cls
 """
 
 POINTS_SQDIST_LANDMARKS_SQL = f"""
 WITH p AS (SELECT * FROM points WHERE {_COMPLETE}),
 l AS (SELECT point_id AS landmark_id, features AS y FROM p ORDER BY point_id LIMIT 256)
-SELECT point_id, landmark_id, {" + ".join(f"(features[{i + 1}] - y[{i + 1}]) ** 2" for i in range(D))} AS sqdist
+SELECT point_id, landmark_id, {" + ".join(f"(features[{i + 1}] - y[{i + 1}]) ** 2" for i in range(DIMS))} AS sqdist
 FROM p CROSS JOIN l
 """

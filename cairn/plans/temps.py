@@ -406,3 +406,91 @@ SELECT station_id, count(*) AS k, sum(n) AS n_total, sum(n * (mean - grand) * (m
        sum(ss) AS ss_within, count(*) - 1 AS df1, sum(n) - count(*) AS df2
 FROM g JOIN t USING (station_id) GROUP BY station_id HAVING count(*) >= 2 AND sum(n) > count(*)
 """
+
+MONTHLY_PROFILE_SQL = f"""
+WITH latest AS ({LATEST_READINGS_SQL}),
+m AS (SELECT station_id, month, temp_c, avg(temp_c) OVER (PARTITION BY station_id, month) AS mu FROM latest)
+SELECT station_id, month, count(*) AS n, min(temp_c) AS min, max(temp_c) AS max,
+       quantile_cont(temp_c, 0.25) AS q1, quantile_cont(temp_c, 0.75) AS q3,
+       quantile_cont(temp_c, 0.75) - quantile_cont(temp_c, 0.25) AS iqr, quantile_cont(temp_c, 0.5) AS median,
+       avg(temp_c) AS mean, stddev_samp(temp_c) / sqrt(count(*)) AS se, stddev_samp(temp_c) AS sd,
+       CASE WHEN avg(temp_c) <> 0 THEN abs(100 * stddev_samp(temp_c) / avg(temp_c)) END AS cv,
+       CASE WHEN stddev_samp(temp_c) > 0 THEN avg((temp_c - mu) ** 3) / stddev_samp(temp_c) ** 3 END AS asymmetry
+FROM m GROUP BY station_id, month
+"""
+
+MONTHLY_NORMALITY_SCREEN_SQL = f"""
+WITH p AS ({MONTHLY_PROFILE_SQL})
+SELECT station_id, month,
+       CASE WHEN sd IS NOT NULL THEN median - mean END AS median_minus_mean,
+       mean - 3 * sd AS low_3sd, mean + 3 * sd AS high_3sd,
+       CASE WHEN sd IS NOT NULL THEN min END AS min, CASE WHEN sd IS NOT NULL THEN max END AS max,
+       iqr - 1.33 * sd AS iqr_gap
+FROM p
+"""
+
+MONTHLY_BOX_STATS_SQL = f"""
+WITH latest AS ({LATEST_READINGS_SQL}),
+r AS (SELECT station_id, month, temp_c AS x,
+             row_number() OVER (PARTITION BY station_id, month ORDER BY temp_c) AS i,
+             count(*) OVER (PARTITION BY station_id, month) AS n FROM latest),
+d AS (SELECT *, floor((n + 3) / 2) / 2 AS d2, (n + 1) / 2 AS d3, n + 1 - floor((n + 3) / 2) / 2 AS d4 FROM r),
+h AS (SELECT station_id, month, any_value(n) AS n,
+             avg(x) FILTER (WHERE i = floor(d2) OR i = ceil(d2)) AS lower_hinge,
+             avg(x) FILTER (WHERE i = floor(d3) OR i = ceil(d3)) AS median,
+             avg(x) FILTER (WHERE i = floor(d4) OR i = ceil(d4)) AS upper_hinge
+      FROM d GROUP BY station_id, month),
+f AS (SELECT *, lower_hinge - 1.5 * (upper_hinge - lower_hinge) AS lo,
+             upper_hinge + 1.5 * (upper_hinge - lower_hinge) AS hi FROM h)
+SELECT f.station_id, f.month, f.n,
+       min(r.x) FILTER (WHERE r.x >= f.lo AND r.x <= f.hi) AS whisker_low, f.lower_hinge, f.median, f.upper_hinge,
+       max(r.x) FILTER (WHERE r.x >= f.lo AND r.x <= f.hi) AS whisker_high,
+       count(*) FILTER (WHERE r.x < f.lo OR r.x > f.hi) AS n_outliers
+FROM f JOIN r USING (station_id, month)
+GROUP BY f.station_id, f.month, f.n, f.lower_hinge, f.median, f.upper_hinge
+"""
+
+MONTHLY_HISTOGRAM_SQL = f"""
+WITH latest AS ({LATEST_READINGS_SQL}),
+g AS (SELECT station_id, month, min(temp_c) AS mn, count(*) AS n_all, (max(temp_c) - min(temp_c)) / 10 AS w
+      FROM latest GROUP BY ALL),
+b AS (SELECT g.*, unnest(CASE WHEN w = 0 THEN [1] ELSE range(1, 11) END) AS bin FROM g),
+c AS (SELECT l.station_id, l.month,
+             CASE WHEN g.w = 0 THEN 1 ELSE least(10, floor((l.temp_c - g.mn) / g.w)::INT + 1) END AS bin,
+             count(*) AS n
+      FROM latest l JOIN g USING (station_id, month) GROUP BY ALL)
+SELECT b.station_id, b.month, b.bin::INT AS bin, b.mn + (b.bin - 1) * b.w AS lo, b.mn + b.bin * b.w AS hi,
+       coalesce(c.n, 0) AS n, CASE WHEN b.w > 0 THEN coalesce(c.n, 0) / (b.n_all * b.w) END AS density
+FROM b LEFT JOIN c USING (station_id, month, bin)
+"""
+
+MONTHLY_PRETTY_HISTOGRAM_SQL = f"""
+WITH latest AS ({LATEST_READINGS_SQL}),
+g AS (SELECT station_id, month, min(temp_c) AS mn, max(temp_c) AS mx, count(*) AS n_all,
+             (max(temp_c) - min(temp_c)) / 9 AS cell
+      FROM latest GROUP BY ALL HAVING count(*) >= 2 AND max(temp_c) > min(temp_c)),
+u0 AS (SELECT *, 10 ** floor(log10(cell)) AS u FROM g),
+u1 AS (SELECT *, CASE WHEN 2 * u - cell < 1.5 * (cell - u) THEN 2 * u ELSE u END AS a1 FROM u0),
+u2 AS (SELECT *, CASE WHEN 5 * u - cell < 2.75 * (cell - a1) THEN 5 * u ELSE a1 END AS a2 FROM u1),
+u3 AS (SELECT *, CASE WHEN 10 * u - cell < 1.5 * (cell - a2) THEN 10 * u ELSE a2 END AS unit FROM u2),
+s AS (SELECT *, floor(mn / unit + 1e-7) AS st, ceil(mx / unit - 1e-7) AS en FROM u3),
+b AS (SELECT s.*, unnest(range(1, (en - st)::BIGINT + 1)) AS bin FROM s),
+c AS (SELECT l.station_id, l.month,
+             greatest(1, least((s.en - s.st)::BIGINT, (ceil(l.temp_c / s.unit - 1e-7) - s.st)::BIGINT)) AS bin,
+             count(*) AS n
+      FROM latest l JOIN s USING (station_id, month) GROUP BY ALL)
+SELECT b.station_id, b.month, b.bin::INT AS bin, (b.st + b.bin - 1) * b.unit AS lo, (b.st + b.bin) * b.unit AS hi,
+       coalesce(c.n, 0) AS n, coalesce(c.n, 0) / (b.n_all * ((b.st + b.bin) * b.unit - (b.st + b.bin - 1) * b.unit))
+         AS density
+FROM b LEFT JOIN c USING (station_id, month, bin)
+"""
+
+MONTHLY_NORMAL_CURVE_SQL = f"""
+WITH latest AS ({LATEST_READINGS_SQL}),
+g AS (SELECT station_id, month, avg(temp_c) AS mu, var_pop(temp_c) AS v, min(temp_c) AS mn, max(temp_c) AS mx
+      FROM latest GROUP BY ALL HAVING var_pop(temp_c) > 0),
+p AS (SELECT g.*, unnest(range(1, 101)) AS point_no FROM g),
+x AS (SELECT *, mn + (point_no - 1) * (mx - mn) / 99 AS x FROM p)
+SELECT station_id, month, point_no::INT AS point_no, x, exp(-((x - mu) ** 2) / (2 * v)) / sqrt(2 * pi() * v) AS density
+FROM x
+"""
