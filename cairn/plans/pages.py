@@ -189,3 +189,26 @@ def station_year_slice(spark, folder, first: int = 39, last: int = 138):
     wide = latest_wide(spark, folder)
     s = PR.slice_rows(wide, ["year"], first, last, by=["station_id"], name="pos")
     return s.select("station_id", F.col("pos").cast("int").alias("pos"), "year", "year_avg")
+
+
+# Reference SQL (DuckDB, RE2 regular expressions) for the cell table.
+STATION_PAGE_TABLES_SQL = r"""
+WITH p AS (
+  SELECT page_id,
+         regexp_replace(regexp_replace(regexp_replace(regexp_replace(html,
+           '(?s)<!--.*?-->', '', 'g'), '(?s)<!--.*$', ''),
+           '(?is)<script\b[^>]*>.*?</script\s*>', '', 'g'), '(?is)<script\b.*$', '') AS h
+  FROM station_pages),
+t AS (SELECT page_id, regexp_extract_all(h, '(?is)<table\b[^>]*>(.*?)</table\s*>', 1) AS tl FROM p),
+t1 AS (SELECT page_id, unnest(tl) AS tbl, unnest(range(1, len(tl) + 1)) AS table_no FROM t),
+r AS (SELECT page_id, table_no, regexp_extract_all(tbl, '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1) AS rl FROM t1),
+r1 AS (SELECT page_id, table_no, unnest(rl) AS row_html, unnest(range(1, len(rl) + 1)) AS row_no FROM r),
+c AS (SELECT page_id, table_no, row_no, regexp_extract_all(row_html, '(?is)<t[dh]\b[^>]*>.*?</t[dh]\s*>', 0) AS cl
+      FROM r1),
+c1 AS (SELECT page_id, table_no, row_no, unnest(cl) AS cell, unnest(range(1, len(cl) + 1)) AS col_no FROM c)
+SELECT page_id, table_no::INT AS table_no, row_no::INT AS row_no, col_no::INT AS col_no,
+       lower(regexp_extract(cell, '(?is)^<(t[dh])', 1)) = 'th' AS is_header,
+       regexp_replace(regexp_replace(regexp_replace(regexp_extract(cell, '(?is)^<t[dh]\b[^>]*>(.*)</t[dh]\s*>$', 1),
+         '<[^>]*>', '', 'g'), '(?i)&nbsp;', ' ', 'g'), '^\s+|\s+$', '', 'g') AS text
+FROM c1
+"""
