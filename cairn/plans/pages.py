@@ -53,10 +53,11 @@ def page_wide(pages: DataFrame) -> DataFrame:
 def latest_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each station's most recent usable page (latest fetched_at, ties larger page_id)."""
     wide = page_wide(station_pages(spark, folder))
-    # one parse of each page; the parsed rows are grouped by station once
-    best = F.max(F.struct("fetched_at", "page_id")).over(Window.partitionBy("station_id"))
-    return (wide.withColumn("_best", best).where(F.col("page_id") == F.col("_best.page_id"))
-            .drop("_best", "fetched_at"))
+    # a partial aggregate picks the page, so a station with very many stored
+    # pages never gathers in one task; the pick has one row per station
+    pick = wide.groupBy("station_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("_p"))
+    pick = pick.select(F.col("_p.page_id").alias("page_id"))
+    return wide.join(pick, "page_id", "left_semi").drop("fetched_at")
 
 
 def station_page_latest_wide(spark, folder):

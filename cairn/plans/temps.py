@@ -33,17 +33,18 @@ def split_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current readings, rejected rows with reason)."""
     tagged = raw.withColumn("reason", reject_reason(F.col("month"), F.col("temp_c")))
     rejects = tagged.where(F.col("reason").isNotNull())
-    # Clustering valid readings by station once serves every later step:
-    # the key (station, year, month) and the groupings by station and month
-    # or by station all reuse this partitioning, so jobs shuffle the
-    # readings once. A station's readings are bounded by its years.
-    valid = tagged.where(F.col("reason").isNull()).repartition("station_id")
+    valid = tagged.where(F.col("reason").isNull())
     # max over (loaded_at, temp_c, source): the latest load wins, then the
-    # larger value; exact copies collapse.
+    # larger value; exact copies collapse in the map-side partial aggregate,
+    # so a pile of copies never reaches one task.
     latest = (valid.groupBy("station_id", "year", "month")
               .agg(F.max(F.struct("loaded_at", "temp_c", "source")).alias("_k"))
               .select("station_id", "year", "month", F.col("_k.temp_c").alias("temp_c"),
                       F.col("_k.source").alias("source"), F.col("_k.loaded_at").alias("loaded_at")))
+    # The current table is clustered by station once: groupings by station
+    # and month or by station then reuse it. After deduplication a station
+    # holds at most one row per year and month, so no partition is hot.
+    latest = latest.repartition("station_id")
     return latest, rejects
 
 
