@@ -311,3 +311,33 @@ def density_crossings(models: DataFrame, group: str) -> DataFrame:
              .otherwise(F.array_sort(F.array(r1, r2))))
     ex = p.select(f"{group}_a", f"{group}_b", F.posexplode(roots).alias("_pos", "x"))
     return ex.select(f"{group}_a", f"{group}_b", (F.col("_pos") + 1).cast("int").alias("root_no"), "x")
+
+
+def kernel_matrix(left: DataFrame, right: DataFrame, features: str = "features", left_key: str = "point_id",
+                  right_key: str = "landmark_id", kernel: str = "sqdist", gamma: float = 1.0) -> DataFrame:
+    """Kernel entries (i, j, value) between rows of ``left`` and a bounded ``right`` set.
+
+    ``kernel`` is ``sqdist`` (squared Euclidean distance) or ``rbf``
+    (exp(-gamma * squared distance)). ``right`` is broadcast, so it must be
+    a bounded set such as landmarks; all pairs of a large table are never
+    formed.
+    """
+    a = left.select(F.col(left_key).alias("i"), F.col(features).alias("_x"))
+    b = right.select(F.col(right_key).alias("j"), F.col(features).alias("_y"))
+    j = a.crossJoin(F.broadcast(b))
+    sq = F.aggregate(F.zip_with("_x", "_y", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, t: s + t)
+    value = sq if kernel == "sqdist" else F.exp(-F.lit(float(gamma)) * sq)
+    return j.select("i", "j", value.alias("value"))
+
+
+def center_kernel(entries: DataFrame) -> DataFrame:
+    """Double-centred kernel (I - 1/n) K (I - 1/n) from (i, j, value) entries of a square matrix.
+
+    Entry minus its row mean minus its column mean plus the grand mean: three
+    aggregates joined back, no matrix product.
+    """
+    rows = entries.groupBy("i").agg(F.avg("value").alias("_ri"))
+    cols = entries.groupBy("j").agg(F.avg("value").alias("_cj"))
+    grand = entries.agg(F.avg("value").alias("_g"))
+    j = entries.join(rows, "i").join(cols, "j").crossJoin(grand)
+    return j.select("i", "j", (F.col("value") - F.col("_ri") - F.col("_cj") + F.col("_g")).alias("value"))

@@ -333,3 +333,15 @@ def sequential_patterns(seqs: DataFrame, min_count: int, max_len: int = 10, n: i
 def append_and_mine(base: DataFrame, extra: DataFrame, min_count: int) -> DataFrame:
     """Append transactions (duplicates kept) and mine again at the same absolute count."""
     return fp_growth(base.unionByName(extra), min_count)
+
+
+def item_matrix(tx: DataFrame, items) -> DataFrame:
+    """One boolean column per given item (in sorted order): does the basket hold it?"""
+    return tx.select("tid", *[F.array_contains("items", i).alias(i) for i in sorted(items)])
+
+
+def sort_itemsets(itemsets: DataFrame, name: str = "pos") -> DataFrame:
+    """Itemsets numbered by size, then by their sorted items element by element."""
+    from cairn.operators.prepare import number_rows
+
+    return number_rows(itemsets, [F.size("items"), F.col("items")], name)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import patterns as P
-from cairn.operators.prepare import number_rows
 from cairn.session import read_table
 
 ITEM_SUPPORT = 0.01
@@ -58,8 +57,8 @@ def basket_item_matrix(spark, folder):
     of a few thousand items; the miners never need the matrix.
     """
     tx = basket_table(spark, folder)
-    items = [r[0] for r in P.item_counts(tx).select("item").orderBy("item").collect()]
-    return tx.select("tid", *[F.array_contains("items", i).alias(i) for i in items])
+    items = [r[0] for r in P.item_counts(tx).select("item").collect()]
+    return P.item_matrix(tx, items)
 
 
 def basket_itemset_support(spark, folder, top: int = 20):
@@ -122,7 +121,7 @@ def basket_minimal_generators(spark, folder):
 def basket_itemset_order(spark, folder):
     tx, n, c, fi = _mine(spark, folder)
     # array comparison is element by element in binary order, shorter prefix first
-    ranked = number_rows(fi, [F.size("items"), F.col("items")], "pos")
+    ranked = P.sort_itemsets(fi, "pos")
     return ranked.select("pos", P.item_key(F.col("items")).alias("items"),
                          F.size("items").cast("int").alias("size"), "freq")
 

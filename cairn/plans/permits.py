@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cairn.operators import classify as C
 from cairn.operators import describe as D
 from cairn.operators import prepare as PR
-from cairn.session import checkpoint_root, ensure_parallel, read_table
+from cairn.session import checkpoint_root, ensure_parallel
 
 # Allowed values of the model columns, as exported by the permit office.
 PERMIT_TYPES = ("Electrical", "Bldg-Alter/Repair", "Plumbing", "HVAC", "Fire Sprinkler", "Bldg-Addition",
@@ -36,8 +36,15 @@ LABEL = "permit_category"
 SAMPLE_FRACTION, SPLIT_WEIGHTS, SEED = 0.5, (0.7, 0.3), 101
 
 
+PERMITS_SCHEMA = ("permit_nbr string, permit_type string, permit_sub_type string, permit_category string, "
+                  "initiating_office string, council_district string, zone string, issue_date timestamp_ntz, "
+                  "status string, status_date timestamp_ntz, valuation double, floor_area double, address string, "
+                  "work_description string, contractor_id bigint")
+
+
 def permits(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "permits")
+    """The permit export read with its declared column types."""
+    return spark.read.schema(PERMITS_SCHEMA).parquet(f"{folder.rstrip('/')}/permits.parquet")
 
 
 def trimmed(raw: DataFrame) -> DataFrame:

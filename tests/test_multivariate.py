@@ -78,3 +78,16 @@ def test_normal_models_choice_and_crossings(spark):
     same = spark.createDataFrame([("A", 1.0, 2.0), ("B", 3.0, 2.0), ("C", 1.0, 2.0)], "cls string, mean double, sd double")
     r = {(x["cls_a"], x["cls_b"]): x["x"] for x in MV.density_crossings(same, "cls").collect()}
     assert r[("A", "B")] == pytest.approx(2.0) and ("A", "C") not in r
+
+
+def test_center_kernel_matches_dense(spark):
+    df = points(spark, A, B)
+    k = MV.kernel_matrix(df, df, "features", "point_id", "point_id", kernel="rbf", gamma=0.05)
+    c = {(r["i"], r["j"]): r["value"] for r in MV.center_kernel(k).collect()}
+    x = np.array(list(zip(A, B)))
+    dense = np.exp(-0.05 * ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    n = len(x)
+    j = np.eye(n) - 1.0 / n
+    want = j @ dense @ j
+    for (i, jj), v in c.items():
+        assert v == pytest.approx(want[i - 1, jj - 1], abs=1e-12)
