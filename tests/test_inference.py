@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,57 @@ def test_qq_points_line_through_quartiles(spark):
     assert q[0]["z"] == pytest.approx(S.norm_ppf((1 - 0.5) / n))
     e = I.qq_envelope(I.qq_points(df, "x", tie=["yr"]), "x").collect()
     assert all(r["lower"] <= r["line_y"] <= r["upper"] for r in e)
+
+
+def _swilk_numpy(x):
+    """Shapiro-Wilk W by the AS R94 steps on a sorted NumPy array (direct, unvectorised)."""
+    x = np.sort(np.asarray(x, float))
+    n = len(x)
+    nn2 = n // 2
+    a = np.zeros(nn2 + 1)
+    if n == 3:
+        a[1] = math.sqrt(0.5)
+    else:
+        m = np.array([0.0] + [S.norm_ppf((i - 0.375) / (n + 0.25)) for i in range(1, nn2 + 1)])
+        summ2 = 2 * np.sum(m[1:] ** 2)
+        ssumm2 = math.sqrt(summ2)
+        rsn = 1 / math.sqrt(n)
+        a1 = S._poly(S.SW_C1, rsn) - m[1] / ssumm2
+        if n > 5:
+            i1 = 3
+            a2 = -m[2] / ssumm2 + S._poly(S.SW_C2, rsn)
+            fac = math.sqrt((summ2 - 2 * m[1] ** 2 - 2 * m[2] ** 2) / (1 - 2 * a1 ** 2 - 2 * a2 ** 2))
+            a[2] = a2
+        else:
+            i1 = 2
+            fac = math.sqrt((summ2 - 2 * m[1] ** 2) / (1 - 2 * a1 ** 2))
+        a[1] = a1
+        for i in range(i1, nn2 + 1):
+            a[i] = -m[i] / fac
+    coef = np.zeros(n)
+    for i in range(1, nn2 + 1):
+        coef[i - 1] = -a[i]
+        coef[n - i] = a[i]
+    num = np.sum(coef * x) ** 2
+    return num / (np.sum(coef ** 2) * np.sum((x - x.mean()) ** 2))
+
+
+def test_shapiro_wilk_matches_direct_computation(spark):
+    rnd = random.Random(9)
+    rows, want = [], {}
+    for n in (3, 4, 5, 6, 7, 11, 12, 20, 57):
+        vals = [rnd.gauss(0, 1) ** 3 for _ in range(n)]
+        rows += [(n, v) for v in vals]
+        want[n] = _swilk_numpy(vals)
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r["g"]: r for r in I.shapiro_wilk(df, "x", ["g"]).collect()}
+    for n, w in want.items():
+        assert got[n]["w"] == pytest.approx(w, rel=1e-10)
+        assert got[n]["p"] == pytest.approx(S.shapiro_p(w, n), rel=1e-9)
+
+
+def test_shapiro_wilk_published_value(spark):
+    # W and p reported by standard statistics packages for the sample 1, 2, ..., 10
+    df = spark.createDataFrame([(float(i),) for i in range(1, 11)], "x double")
+    r = I.shapiro_wilk(df, "x").first()
+    assert r["w"] == pytest.approx(0.97016, abs=5e-6) and r["p"] == pytest.approx(0.8924, abs=5e-5)
