@@ -17,16 +17,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder if
     one was set directly) and registers it with the SparkContext so that
-    ``DataFrame.checkpoint`` works.
+    ``DataFrame.checkpoint`` works. A cluster session must name a shared
+    folder; only a local-mode session without one gets a fresh folder of
+    its own.
     """
+    import tempfile
+
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if current is None:
         if not conf:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(for example an object-store or HDFS path)")
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a shared folder "
+                    "(for example an object-store or HDFS path)")
+            conf = tempfile.mkdtemp(prefix="cairn-checkpoint-")
         sc.setCheckpointDir(conf)
         current = sc.getCheckpointDir()
     return conf or current
