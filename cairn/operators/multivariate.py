@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.describe import _by, join_groups
+from cairn.operators.describe import _by
 from cairn.session import ship_package
 
 

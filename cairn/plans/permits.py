@@ -8,7 +8,6 @@ keeps rows whose values are on fixed allow-lists, with zones limited to the
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
