@@ -345,3 +345,24 @@ def sort_itemsets(itemsets: DataFrame, name: str = "pos") -> DataFrame:
     from cairn.operators.prepare import number_rows
 
     return number_rows(itemsets, [F.size("items"), F.col("items")], name)
+
+
+def category_itemsets(tx: DataFrame, edges: DataFrame, min_support: float, only=None) -> DataFrame:
+    """Frequent itemsets of hierarchy categories, optionally restricted to chosen ones.
+
+    Baskets left with no category stay in the denominator. Returns
+    (items, size, freq, support).
+    """
+    ex = expand_taxonomy(tx, edges)
+    cats = F.col("categories")
+    if only is not None:
+        cats = F.array_intersect(cats, _literal_array(sorted(only)))
+    c = ex.select("tid", cats.alias("items"))
+    n = c.count()
+    return report(fp_growth(c, min_count_for(n, min_support), n), n)
+
+
+def frequent_symbol_sets(seqs: DataFrame, column: str, min_count: int) -> DataFrame:
+    """Sets of symbols found in at least ``min_count`` strings, ignoring order and repeats."""
+    tx = seqs.select(F.lit(0).alias("tid"), symbol_sets(F.col(column)).alias("items"))
+    return fp_growth(tx, min_count)

@@ -84,10 +84,7 @@ def basket_taxonomy_expand(spark, folder):
 
 
 def category_itemsets(spark, folder, support=CATEGORY_SUPPORT):
-    ex = basket_taxonomy_expand(spark, folder)
-    cats = ex.select("tid", F.col("categories").alias("items"))
-    n = cats.count()
-    return P.report(P.fp_growth(cats, P.min_count_for(n, support), n), n)
+    return P.category_itemsets(basket_table(spark, folder), read_table(spark, folder, "item_tree"), support)
 
 
 def basket_category_itemsets(spark, folder):

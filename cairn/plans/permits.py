@@ -143,8 +143,8 @@ def permit_plan_check_forest(spark, folder):
     data = data.persist()
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
-    model = C.forest(seed=SEED).fit(train)
-    pred = model.transform(test)
+    model = C.train_forest(train, seed=SEED)
+    pred = C.predict(model, test)
     acc = C.accuracy(pred).select("accuracy")
     w = _metrics_row(pred, labels)
     counts = data.agg(F.count_if(F.col("side") == "train").alias("n_train"),
@@ -159,7 +159,7 @@ def permit_bagged_trees(spark, folder):
     data = C.assemble_features(idx_cols).transform(data).persist()
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
-    model = C.forest(seed=1234, subset="all", impurity="gini").fit(train)
+    model = C.train_bagged_trees(train, seed=1234)
     # the per-tree columns are many large expressions: materialise the
     # votes once so the metric plans do not re-optimise them
     checkpoint_root(spark)

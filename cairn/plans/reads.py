@@ -25,9 +25,8 @@ def clean_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_symbol_sets(spark, folder):
     reads = clean_reads(spark, folder)
-    tx = reads.select(F.col("read_id").alias("tid"), P.symbol_sets(F.col("bases")).alias("items"))
-    n = tx.count()
-    fi = P.fp_growth(tx, P.min_count_for(n, SET_SUPPORT), n)
+    n = reads.count()
+    fi = P.frequent_symbol_sets(reads, "bases", P.min_count_for(n, SET_SUPPORT))
     return fi.select(F.array_join("items", "").alias("items"), F.size("items").cast("int").alias("size"),
                      "freq", (F.col("freq") / F.lit(float(n))).alias("support"))
 
