@@ -126,9 +126,16 @@ def permit_sample_split(spark, folder):
 
 
 def _encoded(spark, folder):
-    cleaned = permit_clean(spark, folder)
+    """Cleaned permits with category indices, sample and split sides.
+
+    The cleaned table feeds the indexer fit and the sample, so it is
+    written once to the checkpoint folder rather than cleaned twice; that
+    also cuts the lineage the iterative tree learner would otherwise carry.
+    """
+    checkpoint_root(spark)
+    cleaned = ensure_parallel(permit_clean(spark, folder)).checkpoint(eager=True)
     enc = C.encode_pipeline(FEATURES, LABEL).fit(cleaned)
-    data = enc.transform(ensure_parallel(sample_split(cleaned)))
+    data = enc.transform(sample_split(cleaned))
     labels = enc.stages[0].labelsArray[-1]
     return data, labels
 
@@ -144,7 +151,9 @@ def permit_plan_check_forest(spark, folder):
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
     model = C.train_forest(train, seed=SEED)
-    pred = C.predict(model, test)
+    # every metric reads the same (label, prediction) pairs: score once
+    checkpoint_root(spark)
+    pred = C.predict(model, test).select("label", "prediction").checkpoint(eager=True)
     acc = C.accuracy(pred).select("accuracy")
     w = _metrics_row(pred, labels)
     counts = data.agg(F.count_if(F.col("side") == "train").alias("n_train"),
