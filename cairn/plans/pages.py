@@ -213,3 +213,17 @@ SELECT page_id, table_no::INT AS table_no, row_no::INT AS row_no, col_no::INT AS
          '<[^>]*>', '', 'g'), '(?i)&nbsp;', ' ', 'g'), '^\s+|\s+$', '', 'g') AS text
 FROM c1
 """
+
+STATION_PAGE_SERIES_SQL = r"""
+WITH cells AS (""" + STATION_PAGE_TABLES_SQL + r"""),
+y AS (SELECT page_id, row_no, CAST(text AS INTEGER) AS year FROM cells
+      WHERE table_no = 1 AND col_no = 1 AND regexp_full_match(text, '[+-]?[0-9]+')),
+r2 AS (SELECT DISTINCT page_id, row_no FROM cells WHERE table_no = 2),
+g AS (SELECT y.page_id, y.row_no, y.year, c.col_no FROM y JOIN r2 USING (page_id, row_no)
+      CROSS JOIN range(1, 14) c(col_no)),
+v AS (SELECT page_id, row_no, col_no, text FROM cells WHERE table_no = 2)
+SELECT g.page_id, p.station_id, g.year, g.col_no::INT AS col_no,
+       CASE WHEN regexp_full_match(v.text, '[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)')
+            THEN CAST(replace(v.text, ',', '.') AS DOUBLE) END AS value
+FROM g JOIN station_pages p USING (page_id) LEFT JOIN v USING (page_id, row_no, col_no)
+"""
