@@ -227,3 +227,30 @@ SELECT g.page_id, p.station_id, g.year, g.col_no::INT AS col_no,
             THEN CAST(replace(v.text, ',', '.') AS DOUBLE) END AS value
 FROM g JOIN station_pages p USING (page_id) LEFT JOIN v USING (page_id, row_no, col_no)
 """
+
+STATION_PAGE_LATEST_WIDE_SQL = r"""
+WITH s AS (""" + STATION_PAGE_SERIES_SQL + r"""),
+pg AS (SELECT DISTINCT s.page_id, s.station_id, p.fetched_at FROM s JOIN station_pages p USING (page_id)),
+pick AS (SELECT station_id, arg_max(page_id, (fetched_at, page_id)) AS page_id FROM pg GROUP BY station_id)
+SELECT s.station_id, s.page_id, s.year,
+  """ + ", ".join(f"max(CASE WHEN col_no = {i} THEN value END) AS m{i}" for i in range(1, 13)) + r""",
+  max(CASE WHEN col_no = 13 THEN value END) AS year_avg
+FROM s JOIN pick USING (station_id, page_id) GROUP BY s.station_id, s.page_id, s.year
+"""
+
+STATION_YEAR_SLICE_SQL = r"""
+WITH w AS (""" + STATION_PAGE_LATEST_WIDE_SQL + r"""),
+r AS (SELECT station_id, year, year_avg, row_number() OVER (PARTITION BY station_id ORDER BY year) AS pos FROM w)
+SELECT station_id, pos::INT AS pos, year, year_avg FROM r WHERE pos BETWEEN 39 AND 138
+"""
+
+STATION_TRIO_ALIGNED_SQL = r"""
+WITH w AS (SELECT station_id, year, year_avg FROM (""" + STATION_PAGE_LATEST_WIDE_SQL + r""") WHERE year_avg IS NOT NULL),
+c AS (SELECT station_id, count(*) AS n FROM w GROUP BY station_id),
+t AS (SELECT station_id, row_number() OVER (ORDER BY n DESC, station_id) AS r FROM c QUALIFY r <= 3),
+a AS (SELECT w.year, t.station_id, t.r, w.year_avg FROM w JOIN t USING (station_id))
+SELECT a1.year, a1.station_id AS s1, a1.year_avg AS a1, a2.station_id AS s2, a2.year_avg AS a2,
+       a3.station_id AS s3, a3.year_avg AS a3
+FROM a a1 JOIN a a2 ON a2.year = a1.year AND a2.r = 2 JOIN a a3 ON a3.year = a1.year AND a3.r = 3
+WHERE a1.r = 1
+"""
