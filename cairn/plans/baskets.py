@@ -233,3 +233,11 @@ SELECT b.tid, coalesce(c.cats, []::VARCHAR[]) AS categories,
        list_sort(list_distinct(list_concat(b.items, coalesce(c.cats, []::VARCHAR[])))) AS items_and_categories
 FROM b LEFT JOIN c USING (tid)
 """
+
+BASKETS_FROM_TIDSETS_SQL = f"""
+WITH b AS ({BASKET_SETS_SQL}),
+th AS (SELECT ceil(0.01 * count(*))::BIGINT AS c FROM b),
+e AS (SELECT tid, unnest(items) AS item FROM b),
+f AS (SELECT item FROM e GROUP BY item HAVING count(*) >= (SELECT c FROM th))
+SELECT tid, list_sort(list(item)) AS items FROM e JOIN f USING (item) GROUP BY tid
+"""

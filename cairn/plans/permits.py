@@ -306,3 +306,13 @@ SELECT sum(precision * n_true) / sum(n_true) AS weighted_precision,
        sum(recall * n_true) / sum(n_true) AS weighted_recall, sum(f1 * n_true) / sum(n_true) AS weighted_f1
 FROM r
 """
+
+PERMIT_FEATURE_VECTORS_SQL = f"""
+WITH c AS ({PERMIT_CLEAN_SQL}),
+i AS ({PERMIT_CATEGORY_INDEX_SQL})
+SELECT c.permit_nbr,
+       [{", ".join(f"(SELECT idx FROM i WHERE column_name = '{col}' AND value = c.{col})::DOUBLE" for col in FEATURES)}]
+         AS features,
+       (SELECT idx FROM i WHERE column_name = 'permit_category' AND value = c.permit_category)::DOUBLE AS label
+FROM c
+"""
