@@ -150,3 +150,32 @@ l AS (SELECT point_id AS landmark_id, features AS y FROM p ORDER BY point_id LIM
 SELECT point_id, landmark_id, {" + ".join(f"(features[{i + 1}] - y[{i + 1}]) ** 2" for i in range(DIMS))} AS sqdist
 FROM p CROSS JOIN l
 """
+
+_MODELS = f"""
+p AS (SELECT * FROM points WHERE {_COMPLETE}),
+m AS (SELECT cls, avg(features[1]) AS mean, stddev_samp(features[1]) AS sd FROM p WHERE cls IS NOT NULL
+      GROUP BY cls HAVING stddev_samp(features[1]) > 0)
+"""
+
+POINTS_LIKELIEST_CLASS_SQL = f"""
+WITH {_MODELS},
+d AS (SELECT p.point_id, p.features[1] AS x, m.cls,
+             -ln(m.sd) - (p.features[1] - m.mean) ** 2 / (2 * m.sd * m.sd) AS ld FROM p CROSS JOIN m)
+SELECT point_id, any_value(x) AS x, arg_max(cls, (ld, cls)) AS best_cls FROM d GROUP BY point_id
+"""
+
+POINTS_CLASS_CROSSINGS_SQL = f"""
+WITH {_MODELS},
+pr AS (SELECT a.cls AS cls_a, b.cls AS cls_b, a.mean AS ma, a.sd AS sa, b.mean AS mb, b.sd AS sb
+       FROM m a JOIN m b ON a.cls < b.cls),
+q AS (SELECT *, 1 / sa ** 2 - 1 / sb ** 2 AS qa, -2 * (ma / sa ** 2 - mb / sb ** 2) AS qb,
+             ma ** 2 / sa ** 2 - mb ** 2 / sb ** 2 + 2 * ln(sa / sb) AS qc FROM pr),
+r AS (SELECT cls_a, cls_b,
+             CASE WHEN sa = sb AND ma = mb THEN []::DOUBLE[]
+                  WHEN sa = sb THEN [(ma + mb) / 2]
+                  ELSE list_sort([(-qb - sqrt(greatest(qb * qb - 4 * qa * qc, 0))) / (2 * qa),
+                                  (-qb + sqrt(greatest(qb * qb - 4 * qa * qc, 0))) / (2 * qa)]) END AS roots
+      FROM q)
+SELECT cls_a, cls_b, root_no::INT AS root_no, x FROM (
+  SELECT cls_a, cls_b, unnest(roots) AS x, unnest(range(1, len(roots) + 1)) AS root_no FROM r)
+"""
