@@ -11,7 +11,8 @@ equal anchors, and neighbouring windows mostly share one.
    else hold no repeated window.
 2. Runs equal as a whole (same anchor, same bytes) are repeated throughout.
 3. Only runs with a repeated anchor in unlike surroundings are compared window
-   by window, by two independent hashes of the full length.
+   by window: their suffixes are sorted by hash, and the bytes of neighbours
+   that seem equal are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from cairn.llm.common import ready, stored
 ANCHOR = 50           # bytes of an anchor
 CHUNK = 1 << 17       # bytes hashed at a time
 PLACE = np.uint64(CHUNK - 1)
+PER_GROUP = 4000      # contexts compared together, about
 
 
 @lru_cache(maxsize=4)
@@ -91,6 +93,34 @@ def runs(data: np.ndarray, length: int) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, t) for t in (int, int, np.uint64, np.uint64, bool)]
 
 
+def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last window of each context that stands elsewhere in ``contexts`` too, or -1.
+
+    The suffixes at all window starts are sorted by the hash of their first
+    ``length`` bytes, so equal ones become neighbours. The bytes of the
+    windows found are compared with their neighbours'; if two differ, the sort
+    is repeated with another hash.
+    """
+    count = np.array([len(c) - length + 1 for c in contexts])
+    which = np.repeat(np.arange(len(contexts)), count)
+    at = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+    for seed in range(2, 100):
+        value = np.concatenate([Hashed(np.frombuffer(c, np.uint8), seed).of(np.arange(n), np.arange(n) + length)
+                                for c, n in zip(contexts, count)])
+        order = np.argsort(value, kind="stable")
+        same = np.flatnonzero(value[order][1:] == value[order][:-1])
+        twin = np.full(len(value), -1)
+        twin[order[same]], twin[order[same + 1]] = order[same + 1], order[same]
+        found = np.flatnonzero(twin >= 0)
+        low, high = np.full(len(contexts), -1), np.full(len(contexts), -1)
+        low[which[found[::-1]]], high[which[found]] = found[::-1], found
+        ends = np.concatenate([low[low >= 0], high[high >= 0]])
+        if all(contexts[which[i]][at[i]:at[i] + length] == contexts[which[j]][at[j]:at[j] + length]
+               for i, j in zip(ends.tolist(), twin[ends].tolist())):
+            return np.where(low >= 0, at[low], -1), np.where(high >= 0, at[high], -1)
+    raise RuntimeError("no hash tells the windows apart")
+
+
 def cut(text: str | None, spans: list | None) -> tuple[bytes, int, int]:
     """UTF-8 bytes of ``text`` without the spans, the number of bytes removed and of maximal runs."""
     data = (text or "").encode("utf-8", "replace")
@@ -122,20 +152,19 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                      pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(many)],
                     ["key", "start", "last", "gram", "content", "many"])
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, places in batch.itertuples(index=False):
-                data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                parts = []
-                for p in places:
-                    own = data[p["start"]:p["last"] + length]
-                    at = np.arange(len(own) - length + 1)
-                    a, b = (Hashed(own, seed).of(at, at + length).view(np.int64) for seed in (2, 3))
-                    parts.append(pd.DataFrame({"key": key, "start": p["start"], "at": at + p["start"], "n": p["n"],
-                                               "a": a, "b": b}))
-                yield pd.concat(parts)
-
-    found = texts.mapInArrow(find, "key long, start int, last int, gram long, content long, many boolean")
+            rows = []
+            for key, text, places in zip(batch["key"], batch["text"], batch["places"]):
+                data = (text or "").encode("utf-8", "replace")
+                rows += [(p["group"], key, p["start"], data[p["start"]:p["last"] + length]) for p in places]
+            yield pd.DataFrame(rows, columns=["group", "key", "start", "data"])
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        first, last = repeated_windows(group["data"].tolist(), length)
+        return pd.DataFrame({"key": group["key"], "start": group["start"] + first, "last": group["start"] + last})[first >= 0]
+
+    found = texts.select("key", "text").mapInArrow(find, "key long, start int, last int, gram long, content long, many boolean")
     grams = found.groupBy("gram").agg(F.count("*").alias("rows"), F.min("content").alias("low"),
                                       F.max("content").alias("high"), F.bool_or("many").alias("self"))
     again = grams.where("rows > 1 OR self").select("gram", F.expr("low != high OR rows = 1").alias("unlike"))
@@ -145,14 +174,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     alike = stored(alike)
     whole = hits.where("NOT unlike").select("key", "start", "last").union(
         hits.where("unlike").join(alike.where("n > 1"), ["gram", "content"]).select("key", "start", "last"))
-    open_ = alike.groupBy("one.key").agg(F.collect_list(F.struct("one.start", "one.last", F.least("n", F.lit(2)).alias("n")))
-                                         .alias("places"))
-    seen = texts.join(open_, "key").select("key", "text", "places").dropDuplicates(["key"]).mapInPandas(
-        windows, "key long, start int, at int, n long, a long, b long")
-    seen = stored(seen)
-    twice = seen.groupBy("a", "b").agg(F.sum("n").alias("times")).where("times > 1")
-    some = seen.where("n = 1").join(twice, ["a", "b"]).groupBy("key", "start").agg(
-        F.min("at").alias("first"), F.max("at").alias("last")).select("key", F.col("first").alias("start"), "last")
+    groups = alike.count() // PER_GROUP + 1
+    place = F.struct("one.start", "one.last", F.pmod("gram", F.lit(groups)).alias("group"))
+    places = alike.groupBy("one.key").agg(F.collect_list(place).alias("places"))
+    some = texts.join(places, "key").mapInPandas(surroundings, "group long, key long, start int, data binary").groupBy(
+        "group").applyInPandas(compare, "key long, start int, last int")
     return whole.union(some).select("key", "start", (F.col("last") + length).alias("end"))
 
 
@@ -169,7 +195,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         raise ValueError(f"length must be over {ANCHOR}")
     texts = ready(docs).select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("doc_id"),
                                F.col(text_col).alias("text"))
-    spans = repeated_spans(texts.select("key", "text"), length).groupBy("key").agg(
+    spans = repeated_spans(texts, length).groupBy("key").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")

@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 
 SPACE = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 WORD = SPACE.replace("[", "[^", 1)
-JOINED = 2000  # pieces per call of the tokenizer
+JOINED = 2000     # pieces per call of the tokenizer
+TEXTS = 3000      # texts encoded together
+KEPT = 2_000_000  # pieces that a worker remembers
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -40,6 +42,11 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.separator, self.mark = self._separator()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.table = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _ids(self, texts):
         return [np.array(e.ids, dtype=np.uint32)
@@ -78,17 +85,42 @@ class Encoder:
         starts[order] = np.cumsum(lens[order]) - lens[order]
         return np.concatenate([*parts, *single, np.zeros(0, np.uint32)]), starts, lens
 
+    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``_encode_pieces``, but pieces that this worker met before are only looked up."""
+        if len(self.known) > KEPT:
+            self._forget()
+        old = pc.index_in(pieces, self.known)
+        fresh = pc.is_null(old).to_numpy(zero_copy_only=False)
+        at = old.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        at[fresh] = len(self.known) + np.arange(fresh.sum())
+        new = pieces.filter(pa.array(fresh))
+        flat, starts, lens = self._encode_pieces(new)
+        ids, first, count = self.table
+        self.known = pa.concat_arrays([self.known, new])
+        self.table = (np.concatenate([ids, flat]), np.concatenate([first, starts + len(ids)]),
+                      np.concatenate([count, lens.astype(np.int32)]))
+        return self.table[0], self.table[1][at], self.table[2][at]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts (null: none) and where each text's ids start, with the total at the end."""
+        parts, offsets = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for at in range(0, len(texts), TEXTS):
+            ids, own = self._encode(texts.slice(at, TEXTS))
+            parts.append(ids)
+            offsets.append(own[1:] + offsets[-1][-1])
+        return np.concatenate(parts), np.concatenate(offsets)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         odd = pc.match_substring_regex(texts, f"{SPACE} {SPACE}|\\x00").to_numpy(zero_copy_only=False)
         marked = pc.replace_substring(pc.if_else(pa.array(odd), "", texts), " ", "\x00 ")
         marked = pc.replace_substring_regex(marked, f"({WORD})\n({WORD})", "\\1\x00\n\x00\\2")
         lists = pc.split_pattern(marked, "\x00")
         coded = lists.flatten().dictionary_encode()
-        flat, starts, lens = self._encode_pieces(coded.dictionary)
+        flat, starts, lens = self._look_up(coded.dictionary)
         codes = coded.indices.to_numpy()
         n = lens[codes]
-        ends = np.cumsum(n)
+        ends = np.cumsum(n, dtype=np.int64)
         ids = flat[np.repeat(starts[codes] - (ends - n), n) + np.arange(int(ends[-1]) if len(ends) else 0)]
         bounds = lists.offsets.to_numpy()
         offsets = np.concatenate([[0], ends])[bounds - bounds[0]] if len(bounds) else np.zeros(1, np.int64)
