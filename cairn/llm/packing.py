@@ -23,7 +23,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cairn.llm.common import ready, stored
-from cairn.llm.tokens import encoder
+from cairn.llm.tokens import encoded
 
 PER_GROUP = 50_000  # pieces ranked together in one task, about
 
@@ -37,18 +37,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, size: int, id_co
     remainder, all later ones are full.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(vocabulary)
-        for batch in batches:
-            ids, offsets = tokenizer.encode(batch.column(1))
+        for keys, ids, offsets in encoded(batches, vocabulary):
             row, piece, start, length, crc = [], [], [], [], []
-            for i in range(batch.num_rows):
+            for i in range(len(keys)):
                 own = np.append(ids[offsets[i]:offsets[i + 1]], end_id).astype("<u4")
                 cuts = [0, *range(len(own) % size or size, len(own) + 1, size)] if len(own) > size else [0, len(own)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     row.append(i), piece.append(k), start.append(a), length.append(b - a)
                     crc.append(zlib.crc32(own[a:b].tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
+                [keys.take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 

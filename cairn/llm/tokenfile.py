@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cairn.llm.common import ready
-from cairn.llm.tokens import encoder
+from cairn.llm.tokens import encoded
 
 BLOCK, HEAD = 128, 7
 AT_ONCE = 4096       # blocks packed together
@@ -68,8 +68,8 @@ def encode_blocks(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         out[at[:, None] + np.arange(4, 7)] = np.stack([width, n, extra], axis=1)
         for w in np.unique(width[width > 0]):
             rows = np.flatnonzero(width == w)
-            bits = (over[rows, :, None] >> np.arange(w - 1, -1, -1)) & 1
-            packed = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1)
+            bits = np.unpackbits(over[rows].astype(">u4").view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2)
+            packed = np.packbits(bits[:, :, 32 - w:].reshape(len(rows), -1), axis=1)
             used = np.arange(packed.shape[1]) < packed_size[rows, None]
             out[(at[rows, None] + HEAD + np.arange(packed.shape[1]))[used]] = packed[used]
         who, where = np.nonzero(patched)
@@ -96,8 +96,9 @@ def decode_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         for w in np.unique(width[width > 0]):
             rows = np.flatnonzero(width == w)
             spots = at[rows, None] + HEAD + np.arange(BLOCK * w // 8)
-            bits = np.unpackbits(data[np.minimum(spots, len(data) - 1)], axis=1).reshape(len(rows), BLOCK, w)
-            over[rows] = bits @ (1 << np.arange(w - 1, -1, -1, dtype=np.int64))
+            bits = np.zeros((len(rows), BLOCK, 32), np.uint8)
+            bits[:, :, 32 - w:] = np.unpackbits(data[np.minimum(spots, len(data) - 1)], axis=1).reshape(-1, BLOCK, w)
+            over[rows] = np.packbits(bits, axis=2).view(">u4")[:, :, 0]
         who = np.repeat(np.arange(len(at)), extra)
         nth = np.arange(len(who)) - (np.cumsum(extra) - extra)[who]
         places = at[who] + HEAD + packed_size[who]
@@ -123,18 +124,16 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: str, end_id: int, i
     borders = np.unique(np.array((borders or []) if parts > 1 else [], np.int64))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(vocabulary)
-        for batch in batches:
-            flat, offsets = tokenizer.encode(batch.column(1))
+        for ids, flat, offsets in encoded(batches, vocabulary):
             ends = offsets[1:]
             flat = np.insert(flat, ends, end_id)
             offsets = offsets + np.arange(len(offsets))
             data, starts, first = encode_blocks(flat, offsets)
             size, raw = starts[first], data.tobytes()
             own = starts[:-1] - np.repeat(size[:-1], np.diff(first))
-            keys = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
+            keys = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.searchsorted(borders, keys, side="left").astype(np.int32)), batch.column(0),
+                [pa.array(np.searchsorted(borders, keys, side="left").astype(np.int32)), ids,
                  pa.array(np.diff(offsets)), pa.ListArray.from_arrays(first.astype(np.int32), own.astype(np.int32)),
                  pa.array([raw[a:b] for a, b in zip(size, size[1:])], pa.binary())],
                 ["part", "doc_id", "n_tokens", "block_starts", "blocks"])

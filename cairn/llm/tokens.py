@@ -10,6 +10,7 @@ longer runs of white space, where that may not hold, are encoded whole.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +20,8 @@ import pyarrow.compute as pc
 SPACE = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 WORD = SPACE.replace("[", "[^", 1)
 JOINED = 2000     # pieces per call of the tokenizer
-TEXTS = 3000      # texts encoded together
-KEPT = 2_000_000  # pieces that a worker remembers
+TEXTS = 2000      # texts encoded together
+KEPT = 1_000_000  # pieces that a worker remembers
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -103,14 +104,6 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (null: none) and where each text's ids start, with the total at the end."""
-        parts, offsets = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        for at in range(0, len(texts), TEXTS):
-            ids, own = self._encode(texts.slice(at, TEXTS))
-            parts.append(ids)
-            offsets.append(own[1:] + offsets[-1][-1])
-        return np.concatenate(parts), np.concatenate(offsets)
-
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         odd = pc.match_substring_regex(texts, f"{SPACE} {SPACE}|\\x00").to_numpy(zero_copy_only=False)
         marked = pc.replace_substring(pc.if_else(pa.array(odd), "", texts), " ", "\x00 ")
@@ -136,3 +129,15 @@ class Encoder:
 def encoder(vocabulary: str) -> Encoder:
     """One encoder for each Python worker and vocabulary."""
     return Encoder(vocabulary)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Encode the second column of ``batches``, a bounded number of rows at a time.
+
+    Yields the first column, all ids, and where each row's ids start.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(at, TEXTS)
+            yield part.column(0), *encoder(vocabulary).encode(part.column(1))
+            pa.default_memory_pool().release_unused()
