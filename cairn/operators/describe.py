@@ -60,16 +60,19 @@ def moment_aggs(x: Column) -> list[Column]:
             F.stddev_samp(x).alias("sd"), F.var_samp(x).alias("var")]
 
 
-def profile(df: DataFrame, value: str, by=(), outliers: bool = False) -> DataFrame:
+def profile(df: DataFrame, value: str, by=(), outliers: bool = False, empty_groups: bool = False) -> DataFrame:
     """Twelve statistics per group.
 
     n, min, max, q1, q3, iqr, median, mean, se = sd/sqrt(n), sd (sample),
     cv = abs(100 sd / mean) and asymmetry = (sum((x - mean)^3)/n) / sd^3. With
     ``outliers=True`` also the number of values strictly outside
-    q1 - 1.5 iqr and q3 + 1.5 iqr, counted over a window of the group.
+    q1 - 1.5 iqr and q3 + 1.5 iqr, counted over a window of the group. With
+    ``empty_groups=True`` a group without any measurement keeps its row, with
+    n = 0 and null statistics.
     """
     keys = _by(by)
-    m = measurements(df, value, keys)
+    m = (df.select(*keys, finite(F.col(value).cast("double")).alias("x")) if empty_groups
+         else measurements(df, value, keys))
     x = F.col("x")
     aggs = [F.count(x).alias("n"), F.min(x).alias("min"), F.max(x).alias("max"),
             F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"), F.avg(x).alias("mean"),
@@ -226,8 +229,12 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by=()) -> DataFrame:
     width = (F.col("_max") - F.col("_min")) / bins
     rng = rng.withColumn("_w", width)
     rows = join_groups(m, rng, keys)
-    b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
-        F.least(F.lit(bins), F.floor((F.col("x") - F.col("_min")) / F.col("_w")).cast("int") + 1))
+    guess = F.least(F.lit(bins), F.floor(F.try_divide(F.col("x") - F.col("_min"), F.col("_w"))).cast("int") + 1)
+    rows = rows.withColumn("_b", F.when(F.col("_w") == 0, F.lit(1)).otherwise(guess))
+    # Rounding can put a value on an edge one bin off; the edges as returned decide.
+    below = (F.col("_w") > 0) & (F.col("x") < F.col("_min") + (F.col("_b") - 1) * F.col("_w"))
+    above = (F.col("_w") > 0) & (F.col("_b") < bins) & (F.col("x") >= F.col("_min") + F.col("_b") * F.col("_w"))
+    b = F.col("_b") - below.cast("int") + above.cast("int")
     counts = rows.withColumn("bin", b.cast("int")).groupBy(*keys, "bin").agg(F.count("*").alias("n"))
     grid = rng.select(*keys, "_min", "_w", "_n", F.explode(
         F.when(F.col("_w") == 0, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))

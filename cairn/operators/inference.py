@@ -171,10 +171,11 @@ def anova_from_moments(gm: DataFrame, by=()) -> DataFrame:
     g = gm.groupBy(*keys).agg(
         F.count("*").alias("k"), F.sum("n").alias("n_total"),
         F.sum(F.col("n") * F.pow(F.col("mean") - F.col("_grand"), 2)).alias("ss_between"),
-        F.sum("_ss").alias("ss_within"))
+        F.sum("_ss").alias("ss_within"), F.sum(F.col("n") * F.pow("mean", F.lit(2))).alias("_size"))
     g = g.where((F.col("k") >= 2) & (F.col("n_total") > F.col("k")))
     g = g.withColumn("df1", F.col("k") - 1).withColumn("df2", F.col("n_total") - F.col("k"))
-    f = F.when(F.col("ss_within") > 0,
+    # Spread that is only rounding of equal values counts as none.
+    f = F.when(F.col("ss_within") > 1e-24 * F.col("_size"),
                F.try_divide(F.try_divide(F.col("ss_between"), F.col("df1")),
                             F.try_divide(F.col("ss_within"), F.col("df2"))))
     g = g.withColumn("f", f)

@@ -210,7 +210,8 @@ def rbf_pca(df: DataFrame, features: str = "features", d: int = 5, key: str = "p
             n_landmarks: int = 256) -> DataFrame:
     """Leading RBF kernel PCA component by the Nystrom method.
 
-    Landmarks are the ``n_landmarks`` smallest keys. Each row is mapped to
+    Landmarks are ``n_landmarks`` rows drawn by a hash of their values, so
+    ids that follow time or source do not bias them. Each row is mapped to
     phi(x) = k(x, L) U diag(lambda^-1/2) from the landmark kernel's
     eigenpairs; the feature-space covariance (landmark x landmark, summed
     from per-partition partial Gram matrices) gives the leading axis, and
@@ -220,7 +221,8 @@ def rbf_pca(df: DataFrame, features: str = "features", d: int = 5, key: str = "p
     spark = df.sparkSession
     ship_package(spark)
     pts = df.select(key, features)
-    marks = np.array([r[features] for r in landmarks(pts, key, n_landmarks).collect()], dtype=float)
+    drawn = pts.orderBy(F.xxhash64(features), key).limit(n_landmarks)
+    marks = np.array([r[features] for r in drawn.collect()], dtype=float)
     if len(marks) == 0:
         return pts.select(key, F.lit(None).cast("double").alias("score")).limit(0)
     if gamma is None:

@@ -22,7 +22,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.session import checkpoint_root, ensure_parallel
+from cairn.session import checkpoint_root, spread
 
 # Frequent-itemset tables at most this large are broadcast in joins; the
 # count is checked first and larger tables take a shuffle join instead.
@@ -78,7 +78,7 @@ def fp_growth(tx: DataFrame, min_count: int, n: int | None = None) -> DataFrame:
     if n == 0:
         return tx.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     model = FPGrowth(itemsCol="items", minSupport=_support_arg(min_count, n),
-                     minConfidence=1.0).fit(ensure_parallel(tx.select("items")))
+                     minConfidence=1.0).fit(spread(tx.select("items")))
     out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
     return out.where((F.size("items") > 0) & (F.col("freq") >= min_count))
 
@@ -326,7 +326,7 @@ def sequential_patterns(seqs: DataFrame, min_count: int, max_len: int = 10, n: i
         return seqs.sparkSession.createDataFrame([], "sequence array<array<string>>, freq bigint")
     ps = PrefixSpan(minSupport=_support_arg(min_count, n), maxPatternLength=max_len,
                     maxLocalProjDBSize=32000000, sequenceCol=column)
-    out = ps.findFrequentSequentialPatterns(ensure_parallel(seqs.select(column)))
+    out = ps.findFrequentSequentialPatterns(spread(seqs.select(column)))
     return out.where(F.col("freq") >= min_count)
 
 

@@ -64,17 +64,21 @@ def station_page_latest_wide(spark, folder):
     return latest_wide(spark, folder).select("station_id", "page_id", "year", *WIDE_COLS)
 
 
-def _long(wide: DataFrame) -> DataFrame:
-    """(station_id, year, col_no, x) for non-null cells, col_no 13 = annual mean."""
+def _cells(wide: DataFrame) -> DataFrame:
+    """(station_id, year, col_no, x) for every cell, col_no 13 = annual mean."""
     stack = wide.select("station_id", "year", F.posexplode(F.array(*[F.col(c) for c in WIDE_COLS])).alias("_i", "x"))
-    return stack.where(F.col("x").isNotNull()).select("station_id", "year", (F.col("_i") + 1).cast("int").alias("col_no"),
-                                                       "x")
+    return stack.select("station_id", "year", (F.col("_i") + 1).cast("int").alias("col_no"), "x")
+
+
+def _long(wide: DataFrame) -> DataFrame:
+    """The non-null cells of ``_cells``."""
+    return _cells(wide).where(F.col("x").isNotNull())
 
 
 def station_climate_profile(spark, folder):
     """Twelve statistics and an outlier count per station and column of the latest page."""
-    long = _long(latest_wide(spark, folder))
-    return D.profile(long, "x", ["station_id", "col_no"], outliers=True)
+    cells = _cells(latest_wide(spark, folder))
+    return D.profile(cells, "x", ["station_id", "col_no"], outliers=True, empty_groups=True)
 
 
 def station_climate_outliers(spark, folder):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cairn.operators import classify as C
 from cairn.operators import describe as D
 from cairn.operators import prepare as PR
-from cairn.session import checkpoint_root, ensure_parallel
+from cairn.session import checkpoint_root, fixed_layout
 
 # Allowed values of the model columns, as exported by the permit office.
 PERMIT_TYPES = ("Electrical", "Bldg-Alter/Repair", "Plumbing", "HVAC", "Fire Sprinkler", "Bldg-Addition",
@@ -133,7 +133,7 @@ def _encoded(spark, folder):
     also cuts the lineage the iterative tree learner would otherwise carry.
     """
     checkpoint_root(spark)
-    cleaned = ensure_parallel(permit_clean(spark, folder)).checkpoint(eager=True)
+    cleaned = fixed_layout(permit_clean(spark, folder)).checkpoint(eager=True)
     enc = C.encode_pipeline(FEATURES, LABEL).fit(cleaned)
     data = enc.transform(sample_split(cleaned))
     labels = enc.stages[0].labelsArray[-1]

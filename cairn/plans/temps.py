@@ -456,10 +456,10 @@ WITH latest AS ({LATEST_READINGS_SQL}),
 g AS (SELECT station_id, month, min(temp_c) AS mn, count(*) AS n_all, (max(temp_c) - min(temp_c)) / 10 AS w
       FROM latest GROUP BY ALL),
 b AS (SELECT g.*, unnest(CASE WHEN w = 0 THEN [1] ELSE range(1, 11) END) AS bin FROM g),
-c AS (SELECT l.station_id, l.month,
-             CASE WHEN g.w = 0 THEN 1 ELSE least(10, floor((l.temp_c - g.mn) / g.w)::INT + 1) END AS bin,
-             count(*) AS n
-      FROM latest l JOIN g USING (station_id, month) GROUP BY ALL)
+c AS (SELECT l.station_id, l.month, b.bin, count(*) AS n
+      FROM latest l JOIN b ON l.station_id = b.station_id AND l.month = b.month
+       AND (b.w = 0 OR l.temp_c >= b.mn + (b.bin - 1) * b.w AND (b.bin = 10 OR l.temp_c < b.mn + b.bin * b.w))
+      GROUP BY ALL)
 SELECT b.station_id, b.month, b.bin::INT AS bin, b.mn + (b.bin - 1) * b.w AS lo, b.mn + b.bin * b.w AS hi,
        coalesce(c.n, 0) AS n, CASE WHEN b.w > 0 THEN coalesce(c.n, 0) / (b.n_all * b.w) END AS density
 FROM b LEFT JOIN c USING (station_id, month, bin)

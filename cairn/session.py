@@ -97,11 +97,15 @@ def spread(df, *cols):
     return df.repartition(n, *cols) if cols else df.repartition(n)
 
 
-def ensure_parallel(df):
-    """Repartition a scan-derived table that has fewer partitions than cores.
+def fixed_layout(df, partitions: int = 64):
+    """Deal rows out by a hash of their values and sort them within each partition.
 
-    Iterative learners run one task per partition on every pass, so a small
-    file read as one split would leave the other cores idle.
+    Learners that draw bootstrap samples partition by partition then build
+    the same model from the same rows, however the input was split and
+    whatever the number of cores. Raise ``partitions`` for tables whose
+    model columns exceed a few gigabytes.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    from pyspark.sql import functions as F
+
+    row = F.xxhash64(*df.columns)
+    return df.repartition(partitions, row).sortWithinPartitions(row, *df.columns)

@@ -115,3 +115,30 @@ def test_banded_quantiles_are_exact(spark):
     for q in probs:
         assert got[("big", q)] == pytest.approx(float(np.quantile(big, q)))
         assert got[("small", q)] == pytest.approx(float(np.quantile(np.arange(7.0), q)))
+
+
+def test_histogram_bins_hold_their_values(spark):
+    """Readings with one decimal lie on bin edges all the time."""
+    rows = [(g, (g + i) / 10) for g in range(40) for i in range(0, 10 * (1 + g % 7) + 1)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = D.histogram(df, "x", 10, ["g"]).toPandas()
+    for (g, part) in got.groupby("g"):
+        values = [x for k, x in rows if k == g]
+        for r in part.itertuples():
+            assert r.n == sum(r.lo <= x and (x < r.hi or r.bin == 10) for x in values)
+
+
+def test_profile_keeps_groups_without_measurements(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "g string, x double")
+    got = {r["g"]: r for r in D.profile(df, "x", ["g"], outliers=True, empty_groups=True).collect()}
+    assert got["a"]["n"] == 2 and got["b"]["n"] == 0 and got["b"]["mean"] is None and got["b"]["outliers"] == 0
+
+
+@pytest.mark.parametrize("constant", ["x", "y"])
+def test_constant_series_has_no_correlation(spark, constant):
+    df = spark.createDataFrame([(float(i), 5.0) for i in range(6)], "x double, y double")
+    if constant == "x":
+        df = df.select(F.col("y").alias("x"), F.col("x").alias("y"))
+    assert R.correlation(df, "x", "y").first()["r"] is None
+    quality = R.fit_quality(df, "x", "y").first()
+    assert (quality["s_yx"] is None) == (constant == "x")

@@ -156,3 +156,12 @@ def test_shapiro_wilk_published_value(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 11)], "x double")
     r = I.shapiro_wilk(df, "x").first()
     assert r["w"] == pytest.approx(0.97016, abs=5e-6) and r["p"] == pytest.approx(0.8924, abs=5e-5)
+
+
+def test_levene_without_spread_is_null(spark):
+    """Two values per group have equal deviations, up to rounding."""
+    rows = [(g, x + 0.1 * g) for g in range(4) for x in (10.1, 10.4 + 0.3 * g)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    from cairn.operators import inference
+
+    assert inference.levene(df, "x", "g", center="median").first()["f"] is None
