@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from cairn.llm.common import stored
+
 RANGE = 1 << 40       # values of the seeded order
 PER_SLICE = 100_000   # documents of a leaf ordered together in one task, about
+SMALL = 100_000       # leaves that every executor may hold; more are joined by shuffle
 LEVELS = ("domain", "lang", "source")
 
 
@@ -67,7 +70,7 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], total_share: float, dom
     place = dict(zip(names, (domain if domain is not None else F.lit("all"), F.col(lang_col), F.col(source_col))))
     rows = docs.withColumns({n: F.coalesce(c.cast("string"), F.lit("(none)")) for n, c in place.items()}).withColumn(
         "_tokens", F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long"))
-    narrow = rows.select(*names, "_tokens", F.array(*order).alias("_at"))
+    narrow = stored(rows.select(*names, "_tokens", F.array(*order).alias("_at")))
     stats = {tuple(r[:3]): (r[3], r[4]) for r in narrow.groupBy(*names).agg(F.sum("_tokens"), F.count("*")).collect()}
     spark = docs.sparkSession
     wanted = total_share * sum(t for t, _ in stats.values())
@@ -79,9 +82,10 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], total_share: float, dom
         rest = int(given.get(leaf, 0.0) - whole * tokens) if whole < max_epochs else 0
         plan.append((*leaf, whole, max(rest, 0), RANGE // (count // PER_SLICE + 1) + 1))
     leaves = spark.createDataFrame(plan, "_domain string, _lang string, _source string, _whole int, _rest long, _width long")
+    small = F.broadcast if len(plan) <= SMALL else (lambda table: table)
 
     # The last, partial epoch ends at a cut in its order: find the slice that holds it, then the document.
-    last = narrow.join(leaves, names).where("_rest > 0").select(
+    last = narrow.join(small(leaves), names).where("_rest > 0").select(
         *names, "_tokens", "_rest", "_width", F.expr("_at[_whole]").alias("_key")).withColumn(
         "_slice", F.floor(F.col("_key") / F.col("_width")))
     slices = last.groupBy(*names, "_slice").agg(F.sum("_tokens").alias("_sum"))
@@ -96,5 +100,5 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], total_share: float, dom
         *names, "_whole", F.when(F.col("_rest") > 0, F.coalesce("_cut", F.lit(RANGE))).otherwise(0).alias("_cut"))
     partial = F.coalesce(F.get(F.array(*order), F.col("_whole")) < F.col("_cut"), F.lit(False)).cast("int")
     times = F.col("_whole") + partial
-    return rows.join(chosen, names).where(times > 0).withColumn(
+    return rows.join(small(chosen), names).where(times > 0).withColumn(
         "_epoch", F.explode(F.sequence(F.lit(0), times - 1))).drop("_whole", "_cut")
