@@ -102,6 +102,28 @@ def variance_test(df: DataFrame, value: str, sigma2s: Sequence[float], by=(),
     return m.select(*keys, "sigma2", "chi2", "df", "p", "ci_low", (F.col("p") - alpha).alias("margin"))
 
 
+def variance_from_moments(m: DataFrame, sigma2: Column, level: float = 0.9) -> DataFrame:
+    """Chi-square tests of a variance in all three directions, from rows holding n and var.
+
+    Adds one row per ``alternative`` ('less', 'greater', 'two.sided') with
+    sigma2, chi2, p and the matching interval of the variance. Where sigma2
+    is zero, chi2 and p are NULL.
+    """
+    m = m.withColumn("sigma2", sigma2).withColumn(
+        "alternative", F.explode(F.array(*[F.lit(a) for a in ("less", "greater", "two.sided")])))
+    df, less, greater = F.col("n") - 1, F.col("alternative") == "less", F.col("alternative") == "greater"
+    m = m.withColumn("chi2", F.when(F.col("sigma2") > 0, df * F.col("var") / F.col("sigma2")))
+    m = m.withColumn("_upper", F.when(F.col("chi2").isNotNull(), dist.chi2_sf(F.col("chi2"), df)))
+    side = (1 - level) / 2
+    at_low = F.when(greater, F.lit(level)).otherwise(F.lit(1 - side))
+    at_high = F.when(less, F.lit(1 - level)).otherwise(F.lit(side))
+    upper = F.col("_upper")
+    return m.withColumns({
+        "p": F.when(less, 1 - upper).when(greater, upper).otherwise(2 * F.least(upper, 1 - upper)),
+        "ci_low": F.when(less, F.lit(0.0)).otherwise(df * F.col("var") / dist.chi2_ppf(at_low, df)),
+        "ci_high": F.when(~greater, df * F.col("var") / dist.chi2_ppf(at_high, df))}).drop("_upper")
+
+
 def group_moments(df: DataFrame, value: str, group: str, by=()) -> DataFrame:
     keys = _by(by)
     return moments(df, value, keys + [group])
@@ -141,22 +163,24 @@ def pairwise_welch(df: DataFrame, value: str, group: str, by=(), pairs=None, alp
 
     diff = mean(g1) - mean(g2), t = diff / sqrt(v1 + v2) with v = s^2/n,
     Welch df; p is two-sided and unadjusted. The interval level is
-    1 - alpha / (number of pairs) unless ``level`` is given.
+    1 - alpha / (number of pairs) unless ``level`` is given. Without listed
+    ``pairs`` all groups are compared; the number of pairs is then that of
+    the ``by`` group and is returned as ``pairs``.
     """
     keys = _by(by)
     gm = group_moments(df, value, group, keys).where(F.col("n") >= 2)
     pr = welch_pairs(gm, group, keys, pairs)
-    if level is None:
-        if pairs is None:
-            raise ValueError("level is required when pairs are not listed")
-        level = 1 - alpha / len(pairs)
+    if pairs is None:
+        count = gm.groupBy(*keys).agg((F.count("*") * (F.count("*") - 1) / 2).cast("long").alias("pairs"))
+        pr = join_groups(pr, count, keys)
+    number = F.col("pairs") if pairs is None else F.lit(len(pairs))
+    tail = alpha / (2 * number) if level is None else F.lit((1 - level) / 2)
     diff = F.col("mean1") - F.col("mean2")
     ok = F.col("_vs") > 0
     t = F.when(ok, diff / F.sqrt(F.col("_vs")))
     pr = pr.withColumn("diff", diff).withColumn("t", t)
-    q = dist.t_ppf(F.lit(1 - (1 - level) / 2), F.col("df"))
-    half = q * F.sqrt(F.col("_vs"))
-    return pr.select(*keys, F.col("g1").alias("m1"), F.col("g2").alias("m2"), "diff", "t", "df",
+    half = dist.t_ppf(1 - tail, F.col("df")) * F.sqrt(F.col("_vs"))
+    return pr.select(*keys, *(["pairs"] if pairs is None else []), F.col("g1").alias("m1"), F.col("g2").alias("m2"), "diff", "t", "df",
                      F.when(ok, dist.t_two_sided(F.col("t"), F.col("df"))).alias("p"),
                      F.when(ok, F.col("diff") - half).alias("ci_low"),
                      F.when(ok, F.col("diff") + half).alias("ci_high"))

@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.describe import _by
-from cairn.session import ship_package
+from cairn.operators.describe import _by, join_groups
+from cairn.session import checkpoint_root, ship_package
 
 
 def is_complete(features: str, d: int) -> Column:
@@ -116,6 +116,45 @@ def generalized_variance(df: DataFrame, features: str = "features", d: int = 5,
     return m.mapInPandas(run, schema)
 
 
+def squared_distances(df: DataFrame, features: str = "features", d: int = 5, by=()) -> DataFrame:
+    """``df`` with ``d2``, each point's squared Mahalanobis distance from its group's mean.
+
+    NULL in groups with at most ``d`` points or a singular covariance. One
+    small matrix per group is inverted; points are scored where they lie
+    while the groups are few enough to send to every executor.
+    """
+    keys = _by(by)
+    m = moment_matrix(df, features, d, keys, 1)
+
+    def run(batches):
+        for pdf in batches:
+            flat = []
+            for n, cov in zip(pdf["n"], pdf["cov"]):
+                a = _matrix(cov, d) if n > d else None
+                flat.append(None if a is None else whitening(a))
+            yield pdf[keys + ["mean"]].rename(columns={"mean": "_mean"}).assign(_white=flat)
+
+    ship_package(df.sparkSession)
+    checkpoint_root(df.sparkSession)
+    schema = ", ".join(filter(None, [_key_schema(m, keys), "_mean array<double>, _white array<double>"]))
+    groups = m.mapInPandas(run, schema).checkpoint()
+    joined = join_groups(df, F.broadcast(groups) if groups.count() <= 10_000 else groups, keys)
+    off = [F.col(features)[i] - F.col("_mean")[i] for i in range(d)]
+    parts = [sum((F.col("_white")[i * d + j] * off[j] for j in range(i + 1)), F.lit(0.0)) for i in range(d)]
+    return joined.withColumn("d2", sum((x * x for x in parts), F.lit(0.0))).drop("_mean", "_white")
+
+
+def whitening(cov: np.ndarray) -> list[float] | None:
+    """Lower-triangular W, row by row, with W cov W' = 1; None if ``cov`` is singular."""
+    sd = np.sqrt(np.diag(cov))
+    if not (sd > 0).all():
+        return None
+    corr = cov / np.outer(sd, sd)
+    if np.linalg.eigvalsh(corr)[0] < 1e-12:
+        return None
+    return (np.linalg.inv(np.linalg.cholesky(corr)) / sd).ravel().tolist()
+
+
 def principal_axes(df: DataFrame, features: str = "features", d: int = 5, by=()) -> DataFrame:
     """(by..., component, dim, eigenvalue, loading) of each group's sample covariance."""
     keys = _by(by)

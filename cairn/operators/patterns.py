@@ -19,7 +19,7 @@ from __future__ import annotations
 from decimal import ROUND_CEILING, Decimal
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_root, spread
@@ -80,7 +80,8 @@ def fp_growth(tx: DataFrame, min_count: int, n: int | None = None) -> DataFrame:
     model = FPGrowth(itemsCol="items", minSupport=_support_arg(min_count, n),
                      minConfidence=1.0).fit(spread(tx.select("items")))
     out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
-    return out.where((F.size("items") > 0) & (F.col("freq") >= min_count))
+    # the model extracts itemsets anew for every reader, so they are written once
+    return _checkpointed(out.where((F.size("items") > 0) & (F.col("freq") >= min_count)))
 
 
 def item_counts(tx: DataFrame) -> DataFrame:
@@ -224,17 +225,15 @@ def baskets_from_tidsets(index: DataFrame) -> DataFrame:
 def itemset_support(tx: DataFrame, candidates: DataFrame) -> DataFrame:
     """Baskets containing each candidate itemset (items array), zero counts included.
 
-    Containment join: basket items meet candidate items on the item; a
-    (candidate, basket) pair counts when all candidate items matched.
+    A basket meets a candidate on the candidate's first item and is then
+    tested for the others in place, so only full matches are counted.
     """
     cand = candidates.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct()
-    cand = cand.withColumn("_size", F.size("items"))
-    c_items = cand.select("items", "_size", F.explode("items").alias("item"))
-    b_items = tx.select("tid", F.explode("items").alias("item"))
-    if cand.count() <= BROADCAST_ROWS:
-        c_items = F.broadcast(c_items)
-    m = b_items.join(c_items, "item").groupBy("items", "_size", "tid").agg(F.count("*").alias("_m"))
-    hits = m.where(F.col("_m") == F.col("_size")).groupBy("items").agg(F.count("*").alias("freq"))
+    small = F.broadcast if cand.count() <= BROADCAST_ROWS else (lambda table: table)
+    first = small(cand.select("items", F.get("items", F.lit(0)).alias("item")))
+    entries = tx.select(F.col("items").alias("_basket"), F.explode("items").alias("item"))
+    hits = (entries.join(first, "item").where(F.size(F.array_except("items", "_basket")) == 0)
+            .groupBy("items").agg(F.count("*").alias("freq")))
     return (cand.join(hits, "items", "left")
             .select("items", F.coalesce("freq", F.lit(0)).cast("long").alias("freq")))
 
@@ -270,12 +269,83 @@ def minimal_generators(itemsets: DataFrame, shortest_only: bool = False) -> Data
         "items", "freq",
         F.array_sort(F.array_union("items", F.coalesce("_ext", F.array().cast("array<string>")))).alias("closure"))
     if shortest_only:
-        from pyspark.sql import Window
         w = Window.partitionBy("closure")
         out = out.withColumn("_min", F.min(F.size("items")).over(w)).where(F.size("items") == F.col("_min")).drop("_min")
     return out
 
 
+def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
+    """Rules with one consequent item: antecedent, consequent, freq, confidence, lift.
+
+    ``itemsets`` holds all frequent itemsets of ``n`` baskets. Every rule
+    splits one of them, so its counts come from the table itself; the
+    confidence threshold is compared in whole numbers.
+    """
+    top, bottom = Decimal(str(min_confidence)).as_integer_ratio()
+    whole = drop_one(itemsets).select(F.col("sub").alias("antecedent"), F.col("dropped").alias("consequent"),
+                                      F.col("parent_freq").alias("freq"))
+    left = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_left"))
+    right = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"),
+                                                        F.col("freq").alias("_right"))
+    kept = whole.join(left, "antecedent").where(F.col("freq") * bottom >= F.col("_left") * top)
+    confidence = F.col("freq") / F.col("_left")
+    return kept.join(right, "consequent").select(
+        "antecedent", "consequent", "freq", confidence.alias("confidence"),
+        (confidence * n / F.col("_right")).alias("lift"))
+
+
+def suggest_items(tx: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` missing items for every basket: tid, rank, item, confidence.
+
+    A rule applies to a basket that holds its antecedent but not its
+    consequent. Items are ranked by the best confidence of their applying
+    rules, ties by code.
+    """
+    small = F.broadcast if rules.count() <= BROADCAST_ROWS else (lambda table: table)
+    keyed = small(rules.select("antecedent", "consequent", "confidence", F.col("antecedent")[0].alias("_item")))
+    entries = tx.select("tid", "items", F.explode("items").alias("_item"))
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    found = entries.join(keyed, "_item").where(applies).groupBy("tid", F.col("consequent").alias("item")).agg(
+        F.max("confidence").alias("confidence"))
+    order = Window.partitionBy("tid").orderBy(F.desc("confidence"), "item")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "tid", "rank", "item", "confidence")
+
+
+def grouped_itemsets(tx: DataFrame, group: str, support: float, least: int = 1) -> DataFrame:
+    """Frequent itemsets of every group of baskets: group, items, size, freq, support.
+
+    An itemset counts in a group from max(``least``, ceiling(``support`` * N))
+    of its N baskets. All groups grow together, level by level, and counts
+    are aggregated before they are shuffled, so a group that holds a large
+    share of the baskets does not fill one task.
+    """
+    limits = _checkpointed(tx.groupBy(group).agg(F.count("*").alias("_n")).withColumn(
+        "_least", F.greatest(F.lit(least), F.ceil(F.lit(Decimal(str(support))) * F.col("_n")).cast("long"))))
+    small = F.broadcast if limits.count() <= BROADCAST_ROWS else (lambda table: table)
+
+    def frequent(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.groupBy(group, key).agg(F.count("*").alias("freq"))
+        return _checkpointed(counts.join(small(limits), group).where(F.col("freq") >= F.col("_least")))
+
+    singles = frequent(tx.select(group, F.explode("items").alias("item")), "item")
+    known = singles.groupBy(group).agg(F.collect_set("item").alias("_known"))
+    pruned = tx.join(small(known), group).select(
+        F.col(group).alias("tid"), F.array_sort(F.array_intersect("items", "_known")).alias("items"))
+    rows, levels = _first_level(pruned).withColumnRenamed("tid", group), []
+    while True:
+        level = frequent(rows, "prefix")
+        levels.append(level)
+        if level.isEmpty():
+            break
+        keys = level.select(group, "prefix")
+        kept = rows.where(F.size("suffix") > 0).join(
+            F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, [group, "prefix"], "left_semi")
+        rows = _checkpointed(_next_level(kept.withColumnRenamed(group, "tid")).withColumnRenamed("tid", group))
+    return _union(levels).select(group, F.col("prefix").alias("items"), F.size("prefix").alias("size"), "freq",
+                                 (F.col("freq") / F.col("_n")).alias("support"))
+
+
 def item_closure(edges: DataFrame, parent: str = "parent", child: str = "child") -> DataFrame:
     """(node, ancestor) pairs of a DAG by repeated joins until no pair is new."""
     e = edges.select(F.col(child).alias("node"), F.col(parent).alias("ancestor")).distinct()

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import patterns as P
-from cairn.session import read_table
+from cairn.session import checkpoint_root, read_table
 
 ITEM_SUPPORT = 0.01
 CATEGORY_SUPPORT = 0.05
+RULE_CONFIDENCE = 0.3
 LATE_FROM = dt.datetime(2025, 1, 1)  # baskets loaded from this time on arrive late
 
 
@@ -185,6 +186,33 @@ def closed_generators_report(spark, folder):
                       "freq_all", F.coalesce("closed_all", F.lit(False)).alias("closed_all"))
 
 
+def chain_rules(spark, folder) -> tuple[DataFrame, DataFrame]:
+    """Cleaned baskets of all stores and the stored rules between their items."""
+    tx = P.baskets(read_table(spark, folder, "chain_baskets"))
+    n = tx.count()
+    itemsets = P.fp_growth(tx, P.min_count_for(n, ITEM_SUPPORT), n)
+    checkpoint_root(spark)
+    return tx, P.association_rules(itemsets, n, RULE_CONFIDENCE).checkpoint()
+
+
+def basket_association_rules(spark, folder):
+    """Who buys these items also buys that one, with confidence and lift."""
+    _tx, rules = chain_rules(spark, folder)
+    return rules.withColumn("antecedent", P.item_key(F.col("antecedent")))
+
+
+def basket_recommendations(spark, folder):
+    """Up to three missing items for every basket, from the rules of the whole chain."""
+    return P.suggest_items(*chain_rules(spark, folder))
+
+
+def basket_store_itemsets(spark, folder):
+    """Itemsets that are frequent among a store's own baskets (at least ten of them)."""
+    raw = read_table(spark, folder, "chain_baskets").where(F.col("items").isNotNull())
+    tx = raw.select("store_id", P.clean_items(F.col("items")).alias("items"))
+    return P.grouped_itemsets(tx, "store_id", ITEM_SUPPORT, 10).withColumn("items", P.item_key(F.col("items")))
+
+
 BASKET_SETS_SQL = """
 SELECT tid, list_sort(list_distinct(list_filter(
          list_transform(items, lambda x: upper(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),

@@ -19,6 +19,7 @@ from cairn.session import read_table, ship_package
 
 DIMS = 5
 N_LANDMARKS = 256
+CHI2_999 = 20.515  # 0.999 quantile of chi-square with 5 degrees of freedom
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +53,12 @@ def points_centered(spark, folder):
     return j.select("point_id", "cls", F.zip_with("features", "_mean", lambda x, m: x - m).alias("centered"))
 
 
+def points_outliers(spark, folder):
+    """Points far from their class in all variables together (beyond 99.9% of normal points)."""
+    far = MV.squared_distances(complete(spark, folder), "features", DIMS, ["cls"])
+    return far.select("point_id", "cls", "d2", (F.col("d2") > CHI2_999).alias("outlier"))
+
+
 def points_pca_scores(spark, folder):
     return MV.pca_scores(complete(spark, folder), "features", DIMS, "point_id")
 
