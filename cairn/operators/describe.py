@@ -247,19 +247,26 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by=()) -> DataFrame:
                       F.when(F.col("_w") > 0, n / (F.col("_n") * F.col("_w"))).alias("density"))
 
 
-def pretty_unit(cell: Column) -> Column:
-    """Round bin width near ``cell``: 1, 2, 5 or 10 times a power of ten."""
+def pretty_unit(cell: Column, slack: float = 0.0) -> Column:
+    """Round bin width near ``cell``: 1, 2, 5 or 10 times a power of ten.
+
+    A width wins only if it is nearer by more than ``slack`` times ``cell``,
+    which keeps rounding errors from deciding ties.
+    """
     u = F.pow(F.lit(10.0), F.floor(F.log10(cell)))
     unit = u
-    unit = F.when(2 * u - cell < 1.5 * (cell - unit), 2 * u).otherwise(unit)
-    unit = F.when(5 * u - cell < 2.75 * (cell - unit), 5 * u).otherwise(unit)
-    unit = F.when(10 * u - cell < 1.5 * (cell - unit), 10 * u).otherwise(unit)
+    for times, ease in ((2, 1.5), (5, 2.75), (10, 1.5)):
+        nearer = times * u - cell < ease * (cell - unit) - slack * cell
+        unit = F.when(nearer, times * u).otherwise(unit)
     return unit
 
 
-def pretty_histogram(df: DataFrame, value: str, hint: int = 9, by=()) -> DataFrame:
+def pretty_histogram(df: DataFrame, value: str, hint: int | None = 9, by=(), slack: float = 0.0) -> DataFrame:
     """Histogram with round break points and right-closed bins (lo, hi].
 
+    ``hint`` is the wanted number of bins; None takes it from the size of
+    each group, the smallest m with 2^(m-1) >= n. For ``slack`` see
+    ``pretty_unit``.
     The first bin also includes its lower break. Groups with max = min or
     fewer than two values give no rows.
     """
@@ -268,7 +275,8 @@ def pretty_histogram(df: DataFrame, value: str, hint: int = 9, by=()) -> DataFra
     rng = m.groupBy(*keys).agg(F.min("x").alias("_min"), F.max("x").alias("_max"),
                                F.count("*").alias("_n"))
     rng = rng.where((F.col("_n") >= 2) & (F.col("_max") > F.col("_min")))
-    rng = rng.withColumn("_unit", pretty_unit((F.col("_max") - F.col("_min")) / hint))
+    bins = F.length(F.bin(F.col("_n") - 1)) + 1 if hint is None else F.lit(hint)
+    rng = rng.withColumn("_unit", pretty_unit((F.col("_max") - F.col("_min")) / bins, slack))
     rng = (rng.withColumn("_start", F.floor(F.col("_min") / F.col("_unit") + 1e-7))
               .withColumn("_end", F.ceil(F.col("_max") / F.col("_unit") - 1e-7))
               .withColumn("_nb", (F.col("_end") - F.col("_start")).cast("int")))

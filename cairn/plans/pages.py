@@ -153,14 +153,18 @@ def country_games_howell(spark, folder):
     return I.games_howell(_country_values(spark, folder), "year_avg", "station_id", ["country"])
 
 
-def station_month_regression(spark, folder, years: int = 10, level: float = 0.9):
-    wide = latest_wide(spark, folder)
+def month_points(wide: DataFrame, years: int = 10) -> DataFrame:
+    """(station_id, year, x, y): months 1 to 9 of each station's latest years without gaps in them."""
     months = [f"m{m}" for m in range(1, 10)]
     full = wide.where(F.forall(F.array(*[F.col(c) for c in months]), lambda x: x.isNotNull()))
     w = Window.partitionBy("station_id").orderBy(F.desc("year"))
     recent = full.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= years)
     pts = recent.select("station_id", "year", F.posexplode(F.array(*[F.col(c) for c in months])).alias("_i", "y"))
-    pts = pts.select("station_id", "year", (F.col("_i") + 1).cast("double").alias("x"), "y")
+    return pts.select("station_id", "year", (F.col("_i") + 1).cast("double").alias("x"), "y")
+
+
+def station_month_regression(spark, folder, years: int = 10, level: float = 0.9):
+    pts = month_points(latest_wide(spark, folder), years)
     keys = ["station_id"]
     q = R.fit_quality(pts, "x", "y", keys)
     r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
@@ -177,6 +181,33 @@ def station_month_regression(spark, folder, years: int = 10, level: float = 0.9)
                       "dw")
 
 
+def page_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Residuals of the country ANOVA and of the month regression, rounded to nine decimals.
+
+    Returns model ('country' or 'month'), grp (the country, or the station as
+    text), station_id, year, col_no (13 for annual means) and residual.
+    """
+    country = R.factor_residuals(_country_values(spark, folder), "station_id", "year_avg", ["country"]).select(
+        F.lit("country").alias("model"), F.col("country").alias("grp"), "station_id", "year",
+        F.lit(13).alias("col_no"), "residual")
+    month = R.factor_residuals(month_points(latest_wide(spark, folder)), "x", "y", ["station_id"]).select(
+        F.lit("month").alias("model"), F.col("station_id").cast("string").alias("grp"), "station_id", "year",
+        F.col("x").cast("int").alias("col_no"), "residual")
+    return country.unionByName(month).withColumn("residual", F.round("residual", 9))
+
+
+def page_residual_qq(spark, folder):
+    """Do the residuals of both models follow a normal distribution? Q-Q points with a 95% envelope."""
+    points = I.qq_points(page_residuals(spark, folder), "residual", ["model", "grp"], ["station_id", "year", "col_no"])
+    return I.qq_envelope(points, "residual", 0.95).select(
+        "model", "grp", "station_id", "year", "col_no", "residual", "i", "z", "line_y", "lower", "upper", "outside")
+
+
+def page_residual_histogram(spark, folder):
+    """Histogram of the residuals of both models; larger groups get more bins."""
+    return D.pretty_histogram(page_residuals(spark, folder), "residual", None, ["model", "grp"], slack=1e-7)
+
+
 def station_trio_aligned(spark, folder):
     wide = latest_wide(spark, folder).where(F.col("year_avg").isNotNull()).select("station_id", "year", "year_avg")
     counts = wide.groupBy("station_id").agg(F.count("*").alias("_n"))

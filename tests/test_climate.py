@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cairn.operators import describe as D
 from cairn.operators import inference as I
 from cairn.operators import multivariate as MV
-from cairn.plans import climate
+from cairn.plans import climate, pages
 
 
 def test_country_slopes_match_a_dense_least_squares_fit(spark, data_root):
@@ -57,3 +58,22 @@ def test_squared_distances_match_numpy_and_skip_singular_groups(spark):
     assert [got[i] for i in range(40)] == pytest.approx(want.tolist())
     assert sum(want) == pytest.approx(3 * 39)
     assert all(got[i] is None for i in got if i >= 100)
+
+
+def test_residual_histogram_counts_every_residual_and_follows_group_size(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    residuals = pages.page_residual_qq(spark, folder).toPandas()
+    sums = residuals.groupby(["model", "station_id", "col_no"])["residual"].sum()
+    assert sums.abs().max() < 1e-6
+    bars = pages.page_residual_histogram(spark, folder).toPandas()
+    sizes = residuals.groupby(["model", "grp"])["residual"].agg(["size", "nunique"])
+    sizes = sizes.loc[sizes["nunique"] > 1, "size"]
+    assert bars.groupby(["model", "grp"])["n"].sum().to_dict() == sizes.to_dict()
+    assert ((bars["hi"] - bars["lo"]) * bars["density"]).groupby([bars["model"], bars["grp"]]).sum().to_numpy() \
+        == pytest.approx(1)
+
+
+def test_bin_count_grows_with_the_logarithm_of_the_group(spark):
+    df = spark.createDataFrame([(n, float(v)) for n in (2, 16, 17, 1000) for v in np.linspace(0, 100, n)], "g int, x double")
+    bins = D.pretty_histogram(df, "x", None, ["g"]).groupBy("g").count().toPandas().set_index("g")["count"]
+    assert bins.to_dict() == {2: 2, 16: 5, 17: 5, 1000: 10}
