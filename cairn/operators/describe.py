@@ -18,6 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import checkpoint_root
+
+SMALL_GROUPS = 10_000  # summary rows that are sent to every executor
+
 
 def finite(c) -> Column:
     """The value, or NULL when it is NULL or NaN."""
@@ -55,6 +59,18 @@ def join_groups(left: DataFrame, right: DataFrame, by, how: str = "inner") -> Da
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def attach_groups(rows: DataFrame, groups: DataFrame, by) -> DataFrame:
+    """``rows`` with the columns of their group from ``groups``, a table of few rows per group.
+
+    The groups are stored and counted first. Up to ``SMALL_GROUPS`` of them go
+    to every executor, so the rows stay where they lie however unevenly they
+    are spread over the groups; more are joined by shuffle.
+    """
+    checkpoint_root(rows.sparkSession)
+    groups = groups.checkpoint()
+    return join_groups(rows, F.broadcast(groups) if groups.count() <= SMALL_GROUPS else groups, by)
+
+
 def moment_aggs(x: Column) -> list[Column]:
     return [F.count(x).alias("n"), F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("sd"), F.var_samp(x).alias("var")]
@@ -347,9 +363,10 @@ def banded_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=(), e
     A Greenwald-Khanna sketch (``percentile_approx`` with rank error below
     eps n) brackets each target rank 1 + (n - 1) q between two observed
     values. Rows below the lower bracket are only counted; the thin band
-    between the brackets (about 4 eps n rows) is ranked with a window, and
-    the two order statistics around the target are interpolated. Groups
-    under 2/eps rows are ranked whole. No step holds a large group whole.
+    between the brackets (about 4 eps n rows) is ranked, and the two order
+    statistics around the target are interpolated; one of them may be the
+    nearest value outside the band. Equal values are counted before they are
+    ranked, so a value that fills half a group is one row.
     """
     keys = _by(by)
     m = measurements(df, value, keys)
@@ -364,23 +381,22 @@ def banded_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=(), e
     his = F.array(*[F.col("_b")[2 * i + 1] for i in range(len(probs))])
     t = stats.select(*keys, "_n", F.explode(F.arrays_zip(qs.alias("q"), los.alias("lo"), his.alias("hi"))).alias("_t"))
     t = t.select(*keys, "_n", F.col("_t.q").alias("q"), F.col("_t.lo").alias("_lo"), F.col("_t.hi").alias("_hi"))
-    pos = 1 + (F.col("_n") - 1) * F.col("q")
-    t = t.withColumn("_pos", pos).withColumn("_r1", F.floor(pos)).withColumn("_r2", F.ceil(pos))
-    j = join_groups(m, t, keys)
-    # below 2/eps rows the brackets can be narrower than one rank step, so
-    # such a (bounded) group is ranked whole
-    whole = F.col("_n") < F.lit(int(2 / eps))
-    below = j.groupBy(*keys, "q").agg(F.count_if(~whole & (x < F.col("_lo"))).alias("_off"))
-    band = j.where(whole | ((x >= F.col("_lo")) & (x <= F.col("_hi"))))
-    w = Window.partitionBy(*keys, "q").orderBy(x)
-    band = join_groups(band, below, keys + ["q"]).withColumn("_rank", F.row_number().over(w) + F.col("_off"))
-    hit = band.where((F.col("_rank") == F.col("_r1")) | (F.col("_rank") == F.col("_r2")))
-    g = hit.groupBy(*keys, "q").agg(
-        F.first("_pos").alias("_pos"), F.first("_r1").alias("_r1"),
-        F.max(F.when(F.col("_rank") == F.col("_r1"), x)).alias("_v1"),
-        F.max(F.when(F.col("_rank") == F.col("_r2"), x)).alias("_v2"))
-    val = F.col("_v1") + (F.col("_pos") - F.col("_r1")) * (F.col("_v2") - F.col("_v1"))
-    return g.select(*keys, "q", val.alias("value"))
+    t = t.withColumn("_pos", 1 + (F.col("_n") - 1) * F.col("q"))
+    j = attach_groups(m, t, keys)
+    low, high = x < F.col("_lo"), x > F.col("_hi")
+    around = j.groupBy(*keys, "q", "_pos").agg(
+        F.count_if(low).alias("_off"), F.max(F.when(low, x)).alias("_before"), F.min(F.when(high, x)).alias("_after"))
+    band = j.where(~low & ~high).groupBy(*keys, "q", "x").agg(F.count("*").alias("_same"))
+    band = band.withColumn("_upto", F.sum("_same").over(Window.partitionBy(*keys, "q").orderBy("x")))
+
+    def holds(rank: Column) -> Column:
+        return (rank > F.col("_upto") - F.col("_same")) & (rank <= F.col("_upto"))
+
+    r1, r2 = F.floor("_pos") - F.col("_off"), F.ceil("_pos") - F.col("_off")
+    g = join_groups(around, band, keys + ["q"]).groupBy(*keys, "q", "_pos", "_off", "_before", "_after").agg(
+        F.max(F.when(holds(r1), x)).alias("_v1"), F.max(F.when(holds(r2), x)).alias("_v2"))
+    v1, v2 = (F.coalesce(v, F.when(r < 1, F.col("_before")).otherwise(F.col("_after"))) for v, r in (("_v1", r1), ("_v2", r2)))
+    return g.select(*keys, "q", (v1 + (F.col("_pos") - F.floor("_pos")) * (v2 - v1)).alias("value"))
 
 
 def large_group_profile(df: DataFrame, value: str, by=()) -> DataFrame:

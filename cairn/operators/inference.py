@@ -325,13 +325,16 @@ def shapiro_wilk(df: DataFrame, value: str, by=()) -> DataFrame:
 
     Weights come from normal scores m_j = Phi^-1((j - 3/8)/(n + 1/4)) with
     polynomial corrections of the two extreme weights. One window ranks each
-    group and one aggregate collects every sum the statistic needs, so the
-    weights are never materialised as an array.
+    group that the test covers (larger ones are only counted) and one
+    aggregate collects every sum the statistic needs, so the weights are never
+    materialised as an array.
     """
     keys = _by(by)
     r = df.withColumn("x", finite(F.col(value).cast("double"))).where(F.col("x").isNotNull())
-    w = Window.partitionBy(*keys).orderBy("x")
-    r = r.withColumn("i", F.row_number().over(w)).withColumn("n", F.count("*").over(Window.partitionBy(*keys)))
+    sizes = r.groupBy(*keys).agg(F.count("*").alias("n"), F.var_pop("x").alias("_vp"), F.min("x").alias("_min"),
+                                 F.max("x").alias("_max"))
+    r = join_groups(r.select(*keys, "x"), sizes.where("n BETWEEN 3 AND 5000").select(*keys, "n"), keys)
+    r = r.withColumn("i", F.row_number().over(Window.partitionBy(*keys).orderBy("x")))
     n = F.col("n").cast("double")
     i = F.col("i").cast("double")
     j = F.least(i, n + 1 - i)
@@ -341,13 +344,12 @@ def shapiro_wilk(df: DataFrame, value: str, by=()) -> DataFrame:
     i1 = F.when(n > 5, 3.0).otherwise(2.0)
     rest = (F.col("_j") >= i1) & (F.col("_s") != 0)
     g = r.groupBy(*keys).agg(
-        F.count("*").alias("n"),
         F.sum(F.when(F.col("_s") < 0, F.col("_m") * F.col("_m"))).alias("_half"),
         F.sum(F.when(rest, F.col("_s") * F.col("_m") * F.col("x"))).alias("_srest"),
         F.sum(F.when(rest & (F.col("_s") < 0), F.col("_m") * F.col("_m"))).alias("_mrest"),
         F.sum(F.when(F.col("_j") == 1, F.col("_s") * F.col("x"))).alias("_x1"),
-        F.sum(F.when(F.col("_j") == 2, F.col("_s") * F.col("x"))).alias("_x2"),
-        F.var_pop("x").alias("_vp"), F.min("x").alias("_min"), F.max("x").alias("_max"))
+        F.sum(F.when(F.col("_j") == 2, F.col("_s") * F.col("x"))).alias("_x2"))
+    g = join_groups(sizes, g, keys, "left")
     n = F.col("n").cast("double")
     summ2 = 2 * F.col("_half")
     m1 = dist.norm_ppf((1 - 0.375) / (n + 0.25))

@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.describe import _by, join_groups
-from cairn.session import checkpoint_root, ship_package
+from cairn.operators.describe import _by, attach_groups
+from cairn.session import ship_package
 
 
 def is_complete(features: str, d: int) -> Column:
@@ -135,10 +135,8 @@ def squared_distances(df: DataFrame, features: str = "features", d: int = 5, by=
             yield pdf[keys + ["mean"]].rename(columns={"mean": "_mean"}).assign(_white=flat)
 
     ship_package(df.sparkSession)
-    checkpoint_root(df.sparkSession)
     schema = ", ".join(filter(None, [_key_schema(m, keys), "_mean array<double>, _white array<double>"]))
-    groups = m.mapInPandas(run, schema).checkpoint()
-    joined = join_groups(df, F.broadcast(groups) if groups.count() <= 10_000 else groups, keys)
+    joined = attach_groups(df, m.mapInPandas(run, schema), keys)
     off = [F.col(features)[i] - F.col("_mean")[i] for i in range(d)]
     parts = [sum((F.col("_white")[i * d + j] * off[j] for j in range(i + 1)), F.lit(0.0)) for i in range(d)]
     return joined.withColumn("d2", sum((x * x for x in parts), F.lit(0.0))).drop("_mean", "_white")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import describe as D
 from cairn.operators import multivariate as MV
-from cairn.operators.describe import join_groups
+from cairn.operators.describe import attach_groups, join_groups
 from cairn.session import read_table, ship_package
 
 DIMS = 5
@@ -49,7 +49,7 @@ def points_principal_axes(spark, folder):
 def points_centered(spark, folder):
     pts = complete(spark, folder)
     means = MV.moment_matrix(pts, "features", DIMS, ["cls"], 1).select("cls", F.col("mean").alias("_mean"))
-    j = join_groups(pts, means, ["cls"])
+    j = attach_groups(pts, means, ["cls"])
     return j.select("point_id", "cls", F.zip_with("features", "_mean", lambda x, m: x - m).alias("centered"))
 
 

@@ -117,6 +117,19 @@ def test_banded_quantiles_are_exact(spark):
         assert got[("small", q)] == pytest.approx(float(np.quantile(np.arange(7.0), q)))
 
 
+def test_banded_quantiles_with_one_value_in_half_of_all_rows(spark):
+    import numpy as np
+
+    groups = {f"n{n}": [float(i) for i in range(n)] for n in range(1, 9)}
+    groups["tied"] = [5.0] * 3000 + [i / 100 for i in range(3000)]
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    probs = [0.1, 0.25, 0.5, 0.9]
+    got = D.banded_quantiles(df, "v", probs, ["g"], eps=1e-3).collect()
+    assert len(got) == len(probs) * len(groups)
+    for r in got:
+        assert r["value"] == pytest.approx(float(np.quantile(groups[r["g"]], r["q"]))), r
+
+
 def test_histogram_bins_hold_their_values(spark):
     """Readings with one decimal lie on bin edges all the time."""
     rows = [(g, (g + i) / 10) for g in range(40) for i in range(0, 10 * (1 + g % 7) + 1)]
