@@ -148,6 +148,31 @@ def welch_pairs(gm: DataFrame, group: str, by=(), pairs=None) -> DataFrame:
         for p1, p2 in pairs:
             cond = cond | ((F.col("g1") == F.lit(p1)) & (F.col("g2") == F.lit(p2)))
         joined = joined.where(cond)
+    return welch_spread(joined)
+
+
+def welch_rest(gm: DataFrame, group: str, by=()) -> DataFrame:
+    """Each group (g2) paired with all others of its ``by`` group taken together (g1, NULL).
+
+    The moments of the others follow from the totals less the group's own, so
+    there is one row per group, not one per pair.
+    """
+    w = Window.partitionBy(*_by(by))
+    n, mean, var = F.col("n"), F.col("mean"), F.col("var")
+    t = gm.withColumns({"_all": F.sum(n).over(w), "_grand": F.sum(n * mean).over(w) / F.sum(n).over(w)})
+    off = mean - F.col("_grand")
+    squares = (n - 1) * var + n * off * off
+    t = t.withColumns({"_squares": F.sum(squares).over(w) - squares, "n1": F.col("_all") - n}).where("n1 >= 2")
+    t = t.withColumn("_off", -n * off / F.col("n1"))
+    rest = F.greatest(F.col("_squares") - F.col("n1") * F.col("_off") * F.col("_off"), F.lit(0.0)) / (F.col("n1") - 1)
+    return welch_spread(t.select(
+        *_by(by), F.lit(None).cast(gm.schema[group].dataType).alias("g1"), F.col(group).alias("g2"),
+        "n1", (F.col("_grand") + F.col("_off")).alias("mean1"), rest.alias("var1"),
+        n.alias("n2"), mean.alias("mean2"), var.alias("var2")))
+
+
+def welch_spread(joined: DataFrame) -> DataFrame:
+    """Squared standard error (_vs) and Welch degrees of freedom (df) of rows with two groups' moments."""
     v1 = F.try_divide(F.col("var1"), F.col("n1"))
     v2 = F.try_divide(F.col("var2"), F.col("n2"))
     joined = joined.withColumn("_v1", v1).withColumn("_v2", v2)
@@ -252,17 +277,20 @@ def welch_anova(df: DataFrame, value: str, group: str, by=()) -> DataFrame:
     return out.select(*keys, "k", "f", "df1", "df2", "p")
 
 
-def games_howell(df: DataFrame, value: str, group: str, by=(), level: float = 0.95) -> DataFrame:
+def games_howell(df: DataFrame, value: str, group: str, by=(), level: float = 0.95, rest: bool = False) -> DataFrame:
     """Games-Howell pairwise comparisons.
 
     estimate = mean(g2) - mean(g1), se = sqrt((v1 + v2)/2) with v = s^2/n,
     q = abs(estimate)/se on Welch df; p and interval from the studentized
-    range for k groups (those with n >= 2 and s^2 > 0).
+    range for k groups (those with n >= 2 and s^2 > 0). With ``rest`` each
+    group is compared with all others together (g1 is NULL), which the
+    studentized range covers too: use it where groups are many, since pairs
+    grow with the square of their number.
     """
     keys = _by(by)
     gm = group_moments(df, value, group, keys).where((F.col("n") >= 2) & (F.col("var") > 0))
     gm = gm.withColumn("_k", F.count("*").over(Window.partitionBy(*keys)))
-    pr = welch_pairs(gm, group, keys)
+    pr = welch_rest(gm, group, keys) if rest else welch_pairs(gm, group, keys)
     kk = gm.select(*keys, "_k").distinct()
     # each pair row runs two studentized-range quadratures
     pr = spread(join_groups(pr, kk, keys))

@@ -149,8 +149,9 @@ def country_residual_normality(spark, folder):
 
 
 def country_games_howell(spark, folder):
-    """Games-Howell comparisons of the stations of each country."""
-    return I.games_howell(_country_values(spark, folder), "year_avg", "station_id", ["country"])
+    """Is a station warmer or colder than the rest of its country? One Games-Howell comparison per station."""
+    found = I.games_howell(_country_values(spark, folder), "year_avg", "station_id", ["country"], rest=True)
+    return found.drop("g1").withColumnRenamed("g2", "station_id")
 
 
 def month_points(wide: DataFrame, years: int = 10) -> DataFrame:

@@ -165,3 +165,23 @@ def test_levene_without_spread_is_null(spark):
     from cairn.operators import inference
 
     assert inference.levene(df, "x", "g", center="median").first()["f"] is None
+
+
+def test_group_against_the_rest_equals_two_merged_groups(spark):
+    values = {"a": [1.0, 2.0, 4.0], "b": [3.0, 5.0, 5.5, 7.0], "c": [2.5, 2.0, 9.0, 4.0, 6.0]}
+    df = spark.createDataFrame([("s", g, v) for g, vs in values.items() for v in vs], "st string, g string, x double")
+    got = {r["g2"]: r for r in I.games_howell(df, "x", "g", ["st"], rest=True).collect()}
+    assert set(got) == set(values) and all(r["g1"] is None for r in got.values())
+    for g, r in got.items():
+        merged = df.withColumn("g", F.when(F.col("g") == g, "2 own").otherwise("1 rest"))
+        want = I.games_howell(merged, "x", "g", ["st"]).first()
+        for c in ("estimate", "q", "df"):
+            assert r[c] == pytest.approx(want[c])
+        assert r["p"] > want["p"]  # three groups are judged at once
+
+
+def test_shapiro_wilk_leaves_out_groups_it_does_not_cover(spark):
+    df = spark.range(5200).select(F.when(F.col("id") < 5100, "big").when(F.col("id") < 5102, "tiny").otherwise("fits")
+                                  .alias("g"), F.col("id").cast("double").alias("x"))
+    got = {r["g"]: (r["n"], r["w"] is None) for r in I.shapiro_wilk(df, "x", ["g"]).collect()}
+    assert got == {"big": (5100, True), "tiny": (2, True), "fits": (98, False)}
