@@ -1,16 +1,21 @@
 """Near-duplicate vectors through a robust-pruned flat neighbour graph.
 
-Vectors of one label are split into overlapping shards of bounded size. Each
-shard links its vectors to near and some far ones and prunes links that a
-shorter way replaces; a vector that lies in two shards keeps the links of
-both. The search walks from the shards' medoids towards each vector, then
-spreads over everything within the wanted similarity and checks each pair it
-meets in double precision. Recall is measured on a fixed number of vectors
+Vectors of one label are split into overlapping shards of bounded size, so
+that everything a vector may link to lies in its home shard. Each shard links
+its vectors to near and some far ones and prunes links that a shorter way
+replaces; a vector that lies in several shards keeps the links of all. The
+search walks from the shards' medoids towards each vector, then spreads over
+everything within the wanted similarity and checks each pair it meets in
+double precision. Vectors that no split can separate are compared in full, as
+pairs of blocks over many tasks. Recall is measured on a fixed number of vectors
 against a full comparison, and the graph is built wider if it falls short.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,8 +23,10 @@ from pyspark.sql import functions as F
 
 from cairn.llm.common import components, ready, stored
 
-SHARD = 8192      # vectors in a shard, at most, unless they are too alike to split
-PIVOTS = 16       # shards made of one at a time
+SHARD = 8192      # vectors in a shard that is searched by its graph, at most
+BLOCK = 4096      # vectors on each side of a full comparison, about
+BATCH = 128       # vectors searched or compared at a time
+PIVOTS = 16       # shards made of one at a time, about
 FAR = 12          # random vectors offered to each node as long links
 MEDOIDS = 8       # entry points of a shard
 ALPHA = 1.2       # a link goes if another is that many times nearer to its end
@@ -55,11 +62,24 @@ def graph(x: np.ndarray, width: int) -> list[np.ndarray]:
                 links[rows[i]].append(int(pool[i, k]))
                 links[pool[i, k]].append(int(rows[i]))
             open_ &= ~(kept[:, None] & (ALPHA * between[:, k] <= away) & (np.arange(pool.shape[1]) > k))
-    return [np.unique(v) for v in links]
+    return [np.unique(np.array(v, int)) for v in links]
+
+
+def merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the sets that the links from ``a`` to ``b`` connect; ``root`` names the first member of each row's set."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
-def search(x: np.ndarray, neighbours: list[np.ndarray], home: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) with cosine at least ``least``, for the queries in ``home``."""
+def search(x: np.ndarray, neighbours: list[np.ndarray], home: np.ndarray,
+           least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, row) with cosine at least ``least``, for some of the queries in ``home`` at a time."""
     n = len(x)
     size = np.array([len(v) for v in neighbours])
     first, flat = np.cumsum(size) - size, np.concatenate([*neighbours, np.zeros(0, int)]).astype(int)
@@ -71,9 +91,8 @@ def search(x: np.ndarray, neighbours: list[np.ndarray], home: np.ndarray, least:
 
     centres = np.unique(np.argmax(x[np.linspace(0, n - 1, min(MEDOIDS, n)).astype(int)] @ x.T - 9 * np.eye(n)[
         np.linspace(0, n - 1, min(MEDOIDS, n)).astype(int)], axis=1)) if n > 1 else np.zeros(1, int)
-    found = []
-    for at in range(0, len(home), 512):
-        rows = home[at:at + 512]
+    for at in range(0, len(home), BATCH):
+        rows, found = home[at:at + BATCH], []
         goal = x[rows]
         to = goal @ x[centres].T
         node, best = centres[to.argmax(axis=1)], to.max(axis=1)
@@ -97,73 +116,126 @@ def search(x: np.ndarray, neighbours: list[np.ndarray], home: np.ndarray, least:
             value = np.einsum("ij,ij->i", goal[q], x[near])
             hit = value >= least
             found.append((rows[q[hit]], near[hit]))
-            q, near = spread(q[value >= least - SLACK], near[value >= least - SLACK])
-    q, near = (np.concatenate(v) for v in zip(*found))
-    return q[q != near], near[q != near]
+            q, near = q[value >= least - SLACK], near[value >= least - SLACK]
+            if size[near].sum() > len(rows) * n // 4:  # a full comparison costs less than walking on
+                q, near = np.nonzero(goal @ x.T >= least)
+                found = [(rows[q], near)]
+                break
+            q, near = spread(q, near)
+        q, near = (np.concatenate(v) for v in zip(*found))
+        yield q[q != near], near[q != near]
 
 
 def shards(points: DataFrame, most: int, least: float) -> DataFrame:
-    """Give each vector its shard, and a second one if it lies near the border.
+    """Give each vector its home shard, and a copy in every shard where it may link to a home vector.
 
-    Adds ``shard`` and ``home`` (true in exactly one shard of a vector).
-    Shards over ``most`` vectors are split around some of their own vectors
-    until none is left or a split no longer helps.
+    Adds ``shard``, ``home`` (true in exactly one shard of a vector) and
+    ``whole``. Shards over ``most`` vectors are split around some of their own
+    vectors. Those that a split would mostly copy stay as they are and have
+    ``whole`` set.
+
+    A vector at home with pivot p is no nearer to another pivot q, so whatever
+    links to it lies at most the length of a link beyond the border of p and q.
     """
-    reach = 2 * np.arccos(min(least, 1.0))
-    out = points.withColumns({"shard": F.col("label").cast("string"), "home": F.lit(True)})
-    before = None
-    for level in range(20):
-        sizes = out.groupBy("shard").agg(F.count("*").alias("n"))
-        big = sizes.where(F.col("n") > most)
-        largest = big.agg(F.max("n"), F.count("*")).first()
-        if not largest[1] or largest[0] == before:
+    reach = np.sqrt(max(2 - 2 * least, 0)) + 1e-6
+
+    @F.pandas_udf("array<int>")
+    def nearest(shard: pd.Series, vectors: pd.Series, among: pd.Series) -> pd.Series:
+        result: list[list[int] | None] = [None] * len(shard)
+        for rows in shard.groupby(shard).indices.values():
+            if among.iloc[rows[0]] is None:
+                continue
+            p = units(pd.Series(list(among.iloc[rows[0]])))
+            apart = []
+            for i in range(len(p)):  # pivots of one clump would only tear it apart
+                if all(np.linalg.norm(p[i] - p[j]) > 4 * reach for j in apart):
+                    apart.append(i)
+            p = p[apart]
+            border = reach * np.linalg.norm(p[:, None] - p, axis=2)
+            for at in range(0, len(rows), 1024):
+                some = rows[at:at + 1024]
+                close = units(vectors.iloc[some]) @ p.T
+                inside = (close[:, :, None] - close[:, None] >= -border).all(axis=2)
+                for row, first, others in zip(some, close.argmax(axis=1), inside):
+                    others[first] = False
+                    result[row] = [int(first), *np.flatnonzero(others).tolist()]
+        return pd.Series(result, dtype=object)
+
+    out = points.withColumns({"shard": F.col("label").cast("string"), "home": F.lit(True), "whole": F.lit(False)})
+    for level in count():
+        sizes = out.where("NOT whole").groupBy("shard").agg(F.count("*").alias("n"), F.count_if("home").alias("own"))
+        big = sizes.where((F.col("n") > most) & (F.col("own") > 0))
+        if big.isEmpty():
             return out
-        before = largest[0]
         chance = F.pmod(F.xxhash64("vec_id", F.lit(level)), F.lit(1 << 30)) / (1 << 30)
-        pivots = out.join(big, "shard").where(chance < F.lit(PIVOTS) / F.col("n")).groupBy("shard").agg(
-            F.collect_list("embedding").alias("pivots"))
-
-        @F.pandas_udf("array<int>")
-        def nearest(vectors: pd.Series, among: pd.Series) -> pd.Series:
-            result = []
-            for v, p in zip(units(vectors), among):
-                if p is None:
-                    result.append([-1])
-                    continue
-                angle = np.arccos(np.clip(units(pd.Series(list(p))) @ v, -1, 1))
-                two = np.argsort(angle, kind="stable")[:2]
-                result.append(two[angle[two] <= angle[two[0]] + reach].tolist())
-            return pd.Series(result)
-
-        split = out.join(pivots, "shard", "left").withColumn("at", nearest("embedding", "pivots")).select(
-            *points.columns, "shard", "home", F.posexplode("at").alias("nth", "at")).where("home OR nth = 0")
-        out = stored(split.select(
-            *points.columns, F.when(F.col("at") < 0, F.col("shard")).otherwise(F.concat_ws(".", "shard", "at")).alias("shard"),
-            (F.col("home") & (F.col("nth") == 0)).alias("home")))
-    return out
+        pivots = stored(out.join(big, "shard").where(chance < F.lit(PIVOTS) / F.col("n")).groupBy("shard", "n", "own").agg(
+            F.sort_array(F.collect_list("embedding")).alias("pivots")))
+        dealt = stored(out.join(pivots.select("shard", "pivots"), "shard", "left").withColumn(
+            "at", nearest("shard", "embedding", "pivots")).drop("pivots"))
+        parts = dealt.select("shard", "home", F.posexplode("at").alias("nth", "part")).groupBy("shard", "part").agg(
+            F.count("*").alias("rows"), F.count_if(F.col("home") & (F.col("nth") == 0)).alias("parted"))
+        useful = parts.groupBy("shard").agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("parted")).alias("work")).join(
+            pivots, "shard").where("rows <= 2 * n AND work <= 0.7 * n * own").select("shard", F.lit(True).alias("split"))
+        empty = parts.where("parted = 0").select(F.concat_ws(".", "shard", "part").alias("shard"))
+        split = F.coalesce("split", F.lit(False))
+        out = stored(dealt.join(big.select("shard", F.lit(True).alias("big")), "shard", "left").join(useful, "shard", "left").select(
+            *points.columns, "shard", "home", (F.col("whole") | (F.col("big").isNotNull() & ~split)).alias("whole"),
+            split.alias("split"), F.posexplode(F.when(split, F.col("at")).otherwise(F.array(F.lit(0)))).alias("nth", "part")).select(
+            *points.columns, F.when(F.col("split"), F.concat_ws(".", "shard", "part")).otherwise(F.col("shard")).alias("shard"),
+            (F.col("home") & (F.col("nth") == 0)).alias("home"), "whole").join(empty, "shard", "left_anti"))
+
+
+def compared(asked: DataFrame, rows: DataFrame, group: str, least: float) -> DataFrame:
+    """Compare each vector of ``asked`` with all ``rows`` of its group, as pairs of blocks in separate tasks.
+
+    Returns vec_id, n (vectors linked, copies included), other (one id
+    connected to it) and home (true for the rows of ``asked``), with a row for
+    each block that a vector was compared with.
+    """
+    sizes = asked.groupBy(group).agg((F.floor(F.count("*") / BLOCK) + 1).alias("down")).join(
+        rows.groupBy(group).agg((F.floor(F.count("*") / BLOCK) + 1).alias("across")), group)
+    columns = [F.col(group).alias("group"), "vec_id", "embedding", "copies"]
+
+    def dealt(side: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        return side.join(sizes, group).select(
+            *columns, F.lit(asks).alias("asks"), F.pmod(F.xxhash64("vec_id"), F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        asks = block["asks"].to_numpy()
+        order = np.argsort(~asks, kind="stable")
+        x, ids, copies = units(block["embedding"])[order], block["vec_id"].to_numpy()[order], block["copies"].to_numpy()[order]
+        m, n, root = int(asks.sum()), np.zeros(len(ids), int), np.arange(len(ids))
+        for at in range(0, m, BATCH):
+            top = min(at + BATCH, m)
+            hit = (x[at:top] @ x[m:].T >= least) & (ids[at:top, None] != ids[m:])
+            n[at:top] = hit @ copies[m:]
+            q, other = np.nonzero(hit)
+            root = merged(root, q + at, other + m)
+        found = pd.DataFrame({"vec_id": ids, "n": n, "other": ids[root], "home": np.arange(len(ids)) < m})
+        return found[found["home"] | (root != np.arange(len(ids)))]
+
+    both = dealt(asked, True, "down", "across").unionByName(dealt(rows, False, "across", "down"))
+    return both.groupBy("group", "down", "across").applyInPandas(compare, "vec_id long, n long, other long, home boolean")
 
 
 def linked(placed: DataFrame, least: float, width: int) -> DataFrame:
-    """Links of every distinct vector: vec_id, n (vectors linked, copies included), other (one linked id)."""
+    """Links of every distinct vector by the graphs of its shards, in the form of ``compared``."""
     def build(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["vec_id"].to_numpy()
         return pd.DataFrame({"vec_id": ids, "near": [ids[v] for v in graph(units(group["embedding"]), width)]})
 
     def find(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id", ignore_index=True)
-        ids = group["vec_id"].to_numpy()
+        ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
         near = []
         for v in group["near"]:
             at = np.minimum(np.searchsorted(ids, v), len(ids) - 1)
             near.append(at[ids[at] == v])
-        q, other = search(units(group["embedding"]), near, np.flatnonzero(group["home"]), least)
-        n = np.bincount(q, group["copies"].to_numpy()[other], len(ids)).astype(int)
-        root, before = np.arange(len(ids)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, q, before[other])
-            np.minimum.at(root, other, before[q])
-            root = root[root]
+        n, root = np.zeros(len(ids), int), np.arange(len(ids))
+        for q, other in search(units(group["embedding"]), near, np.flatnonzero(group["home"]), least):
+            n += np.bincount(q, copies[other], len(ids)).astype(int)
+            root = merged(root, q, other)
         return pd.DataFrame({"vec_id": ids, "n": n, "other": ids[root], "home": group["home"]})
 
     lists = placed.groupBy("shard").applyInPandas(build, "vec_id long, near array<long>")
@@ -186,7 +258,8 @@ def recall(points: DataFrame, links: DataFrame, least: float) -> float:
             yield pd.DataFrame({"vec_id": ids, "true": b["copies"].to_numpy() @ hit})
 
     true = points.mapInPandas(count, "vec_id long, true long").groupBy("vec_id").agg(F.sum("true").alias("true"))
-    got = links.where("home").join(true, "vec_id").agg(F.sum(F.least("n", "true")), F.sum("true")).first()
+    found = links.where("home").groupBy("vec_id").agg(F.sum("n").alias("n"))
+    got = found.join(true, "vec_id").agg(F.sum(F.least("n", "true")), F.sum("true")).first()
     return got[0] / got[1] if got[1] else 1.0
 
 
@@ -208,14 +281,16 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "ve
     good = rows.where(usable & F.col("vec_id").isNotNull())
     points = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     placed = stored(shards(points, shard, least))
+    whole, parted = placed.where("whole"), placed.where("NOT whole")
+    full = stored(compared(whole.where("home"), whole, "shard", least))
     for width in (32, 64, 128):
-        links = stored(linked(placed, least, width))
+        links = stored(linked(parted, least, width).union(full))
         if (share := recall(points, links, least)) >= RECALL:
             break
     else:
         raise RuntimeError(f"only {share:.3f} of the links were found; use larger shards")
     classes = components(links.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
-    found = points.join(links.where("home").select("vec_id", "n"), "vec_id").join(
+    found = points.join(links.where("home").groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id").join(
         classes, F.col("vec_id") == F.col("node"), "left").select(
         F.col("label").alias("_label"), F.col("embedding").alias("_vector"),
         (F.col("n") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
