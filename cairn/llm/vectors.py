@@ -7,12 +7,14 @@ replaces; a vector that lies in several shards keeps the links of all. The
 search walks from the shards' medoids towards each vector, then spreads over
 everything within the wanted similarity and checks each pair it meets in
 double precision. Vectors that no split can separate are compared in full, as
-pairs of blocks over many tasks. Recall is measured on a fixed number of vectors
-against a full comparison, and the graph is built wider if it falls short.
+pairs of blocks over many tasks. Recall is measured on one id in a hundred
+against a full comparison, by link and by vector. The graph is built wider if
+either falls short, and gives way to full comparisons if that does not help.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import count
 
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 from cairn.llm.common import components, ready, stored
 
+log = logging.getLogger(__name__)
+
 SHARD = 8192      # vectors in a shard that is searched by its graph, at most
 BLOCK = 4096      # vectors on each side of a full comparison, about
 BATCH = 128       # vectors searched or compared at a time
@@ -31,7 +35,7 @@ FAR = 12          # random vectors offered to each node as long links
 MEDOIDS = 8       # entry points of a shard
 ALPHA = 1.2       # a link goes if another is that many times nearer to its end
 SLACK = 0.03      # the search also crosses vectors this far below the limit
-AUDITED = 200     # vectors whose links are counted in full
+AUDITED = 100     # the links of ids divisible by this are counted in full
 RECALL = 0.95     # least share of those links to find
 
 
@@ -244,23 +248,14 @@ def linked(placed: DataFrame, least: float, width: int) -> DataFrame:
         find, "vec_id long, n long, other long, home boolean")
 
 
-def recall(points: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of true links found for a fixed number of vectors, each compared with all of its label."""
-    asked = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).select("vec_id", "label", "embedding").toPandas()
-    if asked.empty:
-        return 1.0
-    goal, labels, ids = units(asked["embedding"]), asked["label"].to_numpy(), asked["vec_id"].to_numpy()
-
-    def count(batches):
-        for b in batches:
-            hit = (units(b["embedding"]) @ goal.T >= least) & (b["label"].to_numpy()[:, None] == labels) & (
-                b["vec_id"].to_numpy()[:, None] != ids)
-            yield pd.DataFrame({"vec_id": ids, "true": b["copies"].to_numpy() @ hit})
+def recall(links: DataFrame, true: DataFrame) -> tuple[float, float]:
+    """Share of true links found: of all links, and on average of a vector's links.
 
-    true = points.mapInPandas(count, "vec_id long, true long").groupBy("vec_id").agg(F.sum("true").alias("true"))
-    found = links.where("home").groupBy("vec_id").agg(F.sum("n").alias("n"))
-    got = found.join(true, "vec_id").agg(F.sum(F.least("n", "true")), F.sum("true")).first()
-    return got[0] / got[1] if got[1] else 1.0
+    ``true`` has the full counts of the audited vectors: vec_id, wanted.
+    """
+    found = links.where("home").groupBy("vec_id").agg(F.sum("n").alias("n")).join(true.where("wanted > 0"), "vec_id")
+    got = F.least("n", "wanted")
+    return tuple(1.0 if v is None else v for v in found.agg(F.sum(got) / F.sum("wanted"), F.avg(got / F.col("wanted"))).first())
 
 
 def vector_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -279,16 +274,21 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "ve
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("label").isNotNull()
     good = rows.where(usable & F.col("vec_id").isNotNull())
-    points = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    points = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
+                                                           F.bool_or(F.col("vec_id") % AUDITED == 0).alias("audited")))
     placed = stored(shards(points, shard, least))
     whole, parted = placed.where("whole"), placed.where("NOT whole")
     full = stored(compared(whole.where("home"), whole, "shard", least))
+    true = stored(compared(points.where("audited"), points, "label", least).where("home").groupBy("vec_id").agg(
+        F.sum("n").alias("wanted")))
     for width in (32, 64, 128):
         links = stored(linked(parted, least, width).union(full))
-        if (share := recall(points, links, least)) >= RECALL:
+        by_link, by_vector = recall(links, true)
+        log.info("graph of width %d: %.4f of the links found, %.4f of a vector's links", width, by_link, by_vector)
+        if min(by_link, by_vector) >= RECALL:
             break
     else:
-        raise RuntimeError(f"only {share:.3f} of the links were found; use larger shards")
+        links = stored(compared(placed.where("home"), placed, "shard", least))
     classes = components(links.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     found = points.join(links.where("home").groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id").join(
         classes, F.col("vec_id") == F.col("node"), "left").select(
