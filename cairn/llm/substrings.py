@@ -12,7 +12,8 @@ equal anchors, and neighbouring windows mostly share one.
 2. Runs equal as a whole (same anchor, same bytes) are repeated throughout.
 3. Only runs with a repeated anchor in unlike surroundings are compared window
    by window: their suffixes are sorted by hash, and the bytes of neighbours
-   that seem equal are compared.
+   that seem equal are compared. An anchor with more surroundings than one
+   task should hold has its windows counted by hash over all tasks instead.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from cairn.llm.common import ready, stored
 ANCHOR = 50           # bytes of an anchor
 CHUNK = 1 << 17       # bytes hashed at a time
 PLACE = np.uint64(CHUNK - 1)
-PER_GROUP = 4000      # contexts compared together, about
+PER_GROUP = 4000      # contexts compared together, about; an anchor with more is spread over all tasks
 
 
 @lru_cache(maxsize=4)
@@ -121,6 +122,30 @@ def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np
     raise RuntimeError("no hash tells the windows apart")
 
 
+def spread_windows(contexts: DataFrame, length: int) -> DataFrame:
+    """First and last repeated window of each context, for any number of contexts: key, start, last.
+
+    ``contexts`` has key, start and data. Windows are counted by hash first;
+    the bytes of those that seem repeated are counted too, so that windows
+    which only share a hash stay.
+    """
+    @F.pandas_udf("array<long>")
+    def hashes(data: pd.Series) -> pd.Series:
+        return pd.Series([Hashed(np.frombuffer(d, np.uint8), 2).of(np.arange(n), np.arange(n) + length).view(np.int64)
+                          for d in data for n in [len(d) - length + 1]], dtype=object)
+
+    windows = contexts.select("key", "start", F.posexplode(hashes("data")).alias("at", "hash"))
+    twice = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
+    places = windows.join(twice, "hash").groupBy("key", "start").agg(F.collect_list("at").alias("places"))
+    found = stored(contexts.join(places, ["key", "start"])).select("key", "start", "data", F.explode("places").alias("at"))
+    found = found.select("key", "start", "at", F.expr(f"substring(data, at + 1, {length})").alias("window"))
+    single = stored(found.groupBy("window").agg(F.count("*").alias("n")).where("n = 1").select("window"))
+    if not single.isEmpty():
+        found = found.join(single, "window", "left_anti")
+    return found.groupBy("key", "start").agg(F.min("at").alias("first"), F.max("at").alias("final")).select(
+        "key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("final")).alias("last"))
+
+
 def cut(text: str | None, spans: list | None) -> tuple[bytes, int, int]:
     """UTF-8 bytes of ``text`` without the spans, the number of bytes removed and of maximal runs."""
     data = (text or "").encode("utf-8", "replace")
@@ -175,10 +200,20 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     whole = hits.where("NOT unlike").select("key", "start", "last").union(
         hits.where("unlike").join(alike.where("n > 1"), ["gram", "content"]).select("key", "start", "last"))
     groups = alike.count() // PER_GROUP + 1
-    place = F.struct("one.start", "one.last", F.pmod("gram", F.lit(groups)).alias("group"))
-    places = alike.groupBy("one.key").agg(F.collect_list(place).alias("places"))
-    some = texts.join(places, "key").mapInPandas(surroundings, "group long, key long, start int, data binary").groupBy(
-        "group").applyInPandas(compare, "key long, start int, last int")
+    crowded = stored(alike.groupBy("gram").agg(F.count("*").alias("contexts")).where(F.col("contexts") > PER_GROUP).select("gram"))
+
+    def contexts(chosen: DataFrame) -> DataFrame:
+        place = F.struct("one.start", "one.last", F.pmod("gram", F.lit(groups)).alias("group"))
+        places = chosen.groupBy("one.key").agg(F.collect_list(place).alias("places"))
+        return texts.join(places, "key").mapInPandas(surroundings, "group long, key long, start int, data binary")
+
+    if crowded.isEmpty():
+        some = contexts(alike).groupBy("group").applyInPandas(compare, "key long, start int, last int")
+    else:
+        some = contexts(alike.join(F.broadcast(crowded), "gram", "left_anti")).groupBy("group").applyInPandas(
+            compare, "key long, start int, last int")
+        many = stored(contexts(alike.join(F.broadcast(crowded), "gram")))
+        some = some.union(spread_windows(many, length))
     return whole.union(some).select("key", "start", (F.col("last") + length).alias("end"))
 
 
