@@ -9,7 +9,8 @@ equal anchors, and neighbouring windows mostly share one.
 
 1. Windows that share an anchor form a run. Runs whose anchor stands nowhere
    else hold no repeated window.
-2. Runs equal as a whole (same anchor, same bytes) are repeated throughout.
+2. Runs equal as a whole (same anchor, same two independent 64-bit hashes of
+   their bytes) are repeated throughout.
 3. Only runs with a repeated anchor in unlike surroundings are compared window
    by window: their suffixes are sorted by hash, and the bytes of neighbours
    that seem equal are compared. An anchor with more surroundings than one
@@ -65,7 +66,8 @@ def runs(data: np.ndarray, length: int) -> list[np.ndarray]:
     """Runs of window starts that share an anchor.
 
     Returns first start, last start, anchor hash, hash of the bytes the
-    windows cover, and whether the anchor stands in the run more than once.
+    windows cover, whether the anchor stands in the run more than once, and a
+    second hash of the bytes.
     """
     out = []
     for at in range(0, max(len(data) - length + 1, 0), CHUNK - length + 1):
@@ -90,8 +92,10 @@ def runs(data: np.ndarray, length: int) -> list[np.ndarray]:
         which = np.repeat(np.arange(len(start)), pieces)
         start = start[which] + (np.arange(len(which)) - (np.cumsum(pieces) - pieces)[which]) * wide
         last = np.minimum(start + wide - 1, last[which])
-        out.append([start + at, last + at, value[first][which], hashed.of(start, last + length), many[which]])
-    return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, t) for t in (int, int, np.uint64, np.uint64, bool)]
+        out.append([start + at, last + at, value[first][which], hashed.of(start, last + length), many[which],
+                    Hashed(part, 2).of(start, last + length)])
+    return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, t) for t in (
+        int, int, np.uint64, np.uint64, bool, np.uint64)]
 
 
 def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,11 +175,12 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     parts = runs(data, length)
                     found.append([np.full(len(parts[0]), key), *parts])
             if found:
-                key, start, last, gram, content, many = (np.concatenate(x) for x in zip(*found))
+                key, start, last, gram, content, many, second = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key), pa.array(start.astype(np.int32)), pa.array(last.astype(np.int32)),
-                     pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(many)],
-                    ["key", "start", "last", "gram", "content", "many"])
+                     pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(many),
+                     pa.array(second.view(np.int64))],
+                    ["key", "start", "last", "gram", "content", "many", "second"])
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -189,16 +194,18 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         first, last = repeated_windows(group["data"].tolist(), length)
         return pd.DataFrame({"key": group["key"], "start": group["start"] + first, "last": group["start"] + last})[first >= 0]
 
-    found = texts.select("key", "text").mapInArrow(find, "key long, start int, last int, gram long, content long, many boolean")
+    found = texts.select("key", "text").mapInArrow(
+        find, "key long, start int, last int, gram long, content long, many boolean, second long")
     grams = found.groupBy("gram").agg(F.count("*").alias("rows"), F.min("content").alias("low"),
-                                      F.max("content").alias("high"), F.bool_or("many").alias("self"))
-    again = grams.where("rows > 1 OR self").select("gram", F.expr("low != high OR rows = 1").alias("unlike"))
-    hits = stored(found.join(again, "gram").select("key", "start", "last", "gram", "content", "unlike"))
-    alike = hits.where("unlike").groupBy("gram", "content").agg(
+                                      F.max("content").alias("high"), F.min("second").alias("low2"),
+                                      F.max("second").alias("high2"), F.bool_or("many").alias("self"))
+    again = grams.where("rows > 1 OR self").select("gram", F.expr("low != high OR low2 != high2 OR rows = 1").alias("unlike"))
+    hits = stored(found.join(again, "gram").select("key", "start", "last", "gram", "content", "second", "unlike"))
+    alike = hits.where("unlike").groupBy("gram", "content", "second").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start", "last")).alias("one"))
     alike = stored(alike)
     whole = hits.where("NOT unlike").select("key", "start", "last").union(
-        hits.where("unlike").join(alike.where("n > 1"), ["gram", "content"]).select("key", "start", "last"))
+        hits.where("unlike").join(alike.where("n > 1"), ["gram", "content", "second"]).select("key", "start", "last"))
     groups = alike.count() // PER_GROUP + 1
     crowded = stored(alike.groupBy("gram").agg(F.count("*").alias("contexts")).where(F.col("contexts") > PER_GROUP).select("gram"))
 
