@@ -8,13 +8,14 @@ keeps rows whose values are on fixed allow-lists, with zones limited to the
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import classify as C
 from cairn.operators import describe as D
 from cairn.operators import prepare as PR
-from cairn.session import checkpoint_root, fixed_layout
+from cairn.session import checkpoint_root, fixed_layout, run_folder
 
 # Allowed values of the model columns, as exported by the permit office.
 PERMIT_TYPES = ("Electrical", "Bldg-Alter/Repair", "Plumbing", "HVAC", "Fire Sprinkler", "Bldg-Addition",
@@ -54,13 +55,20 @@ def top_zones(raw: DataFrame, k: int = TOP_ZONES) -> DataFrame:
     return PR.top_values(raw.select(PR.trim_ws("zone").alias("zone")), "zone", k)
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def usable(raw: DataFrame) -> DataFrame:
+    """Trimmed permits whose five feature columns hold allowed values, whatever their category."""
     t = trimmed(raw)
     kept = PR.keep_values(t, {"permit_type": PERMIT_TYPES, "council_district": COUNCIL_DISTRICTS,
-                              "permit_sub_type": PERMIT_SUB_TYPES, "initiating_office": INITIATING_OFFICES,
-                              "permit_category": PERMIT_CATEGORIES})
-    kept = PR.keep_top_values(kept, "zone", TOP_ZONES, ranked_on=t.select("zone"))
-    return kept.select("permit_nbr", *MODEL_COLUMNS, "status_date")
+                              "permit_sub_type": PERMIT_SUB_TYPES, "initiating_office": INITIATING_OFFICES})
+    return PR.keep_top_values(kept, "zone", TOP_ZONES, ranked_on=t.select("zone"))
+
+
+def categorised(rows: DataFrame) -> DataFrame:
+    return PR.keep_values(rows, {LABEL: PERMIT_CATEGORIES})
+
+
+def clean(raw: DataFrame) -> DataFrame:
+    return categorised(usable(raw)).select("permit_nbr", *MODEL_COLUMNS, "status_date")
 
 
 def permit_clean(spark, folder):
@@ -133,7 +141,8 @@ def _encoded(spark, folder):
     also cuts the lineage the iterative tree learner would otherwise carry.
     """
     checkpoint_root(spark)
-    cleaned = fixed_layout(permit_clean(spark, folder)).checkpoint(eager=True)
+    cleaned = permit_clean(spark, folder)
+    cleaned = fixed_layout(cleaned, cleaned.count()).checkpoint(eager=True)
     enc = C.encode_pipeline(FEATURES, LABEL).fit(cleaned)
     data = enc.transform(sample_split(cleaned))
     labels = enc.stages[0].labelsArray[-1]
@@ -147,7 +156,6 @@ def _metrics_row(pred: DataFrame, labels) -> DataFrame:
 
 def permit_plan_check_forest(spark, folder):
     data, labels = _encoded(spark, folder)
-    data = data.persist()
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
     model = C.train_forest(train, seed=SEED)
@@ -165,7 +173,7 @@ def permit_bagged_trees(spark, folder):
     data, labels = _encoded(spark, folder)
     idx_cols = [f"{c}_idx" for c in FEATURES]
     data = C.strip_metadata(data.drop("features"), idx_cols)
-    data = C.assemble_features(idx_cols).transform(data).persist()
+    data = C.assemble_features(idx_cols).transform(data)
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
     model = C.train_bagged_trees(train, seed=1234)
@@ -187,20 +195,81 @@ def permit_bagged_trees(spark, folder):
 
 
 def permit_forest_tuning(spark, folder):
-    data, labels = _encoded(spark, folder)
-    train = data.where(F.col("side") == "train").select("features", "label").persist()
-    return C.tune_forest(train, [5, 10, 15], [10, 50, 100], folds=5, seed=SEED, max_bins=100)
+    data, _ = _encoded(spark, folder)
+    key = ["permit_nbr", *MODEL_COLUMNS, "status_date"]
+    fold = F.floor(PR.row_hash_unit(SEED, "fold", key) * 5).alias("fold")
+    train = data.where(F.col("side") == "train").select("features", "label", fold)
+    return C.tune_forest(train, [5, 10, 15], [10, 50, 100], folds=5, seed=SEED, fold="fold", max_bins=100)
 
 
-def baseline_predictions(cleaned: DataFrame) -> DataFrame:
-    """Per permit_type the majority category (ties to 'No Plan Check') as the prediction."""
-    counts = cleaned.groupBy("permit_type", LABEL).agg(F.count("*").alias("n"))
+def permit_score_all(spark, folder):
+    """Train on all cleaned permits, save the model, load it and score every usable permit.
+
+    Permits without a valid category are scored too. Where no permit has
+    one there is nothing to learn from, and no rows come back.
+    """
+    checkpoint_root(spark)
+    rows = usable(permits(spark, folder)).select("permit_nbr", *MODEL_COLUMNS).checkpoint()
+    train = categorised(rows)
+    n = train.count()
+    if n:
+        model = C.two_class_pipeline(fixed_layout(train, n), rows, FEATURES, LABEL, PERMIT_CATEGORIES, seed=SEED)
+        path = C.save_model(model, run_folder(spark, "plan-review"))
+        scored = C.predict(C.load_model(path), rows)
+        p = vector_to_array("probability")[1]
+    else:
+        scored, p = rows.limit(0), F.lit(0.0)
+    said = F.when(F.col("p_plan_check") > 0.5, PERMIT_CATEGORIES[1]).otherwise(PERMIT_CATEGORIES[0])
+    return scored.select("permit_nbr", LABEL, p.alias("p_plan_check")).withColumn("prediction", said)
+
+
+def permit_yearly_accuracy(spark, folder, split_day: str = "2020-01-01"):
+    """Accuracy per later year of a model trained on permits issued before ``split_day``.
+
+    Repeated permits count once. Beside it stands the accuracy of the
+    commonest category per permit type among the training permits.
+    """
+    checkpoint_root(spark)
+    rows = categorised(usable(permits(spark, folder))).where("issue_date IS NOT NULL")
+    rows = rows.select("permit_nbr", "issue_date", *MODEL_COLUMNS).distinct().checkpoint()
+    old = F.col("issue_date") < F.lit(split_day).cast("timestamp_ntz")
+    train, later = rows.where(old), rows.where(~old)
+    n = train.count()
+    counts = train.groupBy("permit_type", LABEL).agg(F.count("*").alias("n"))
+    # one row per permit type: bounded by the allow-list
+    baseline = F.broadcast(majority(counts).withColumnRenamed("prediction", "common"))
+    if n:
+        model = C.two_class_pipeline(fixed_layout(train, n), rows, FEATURES, LABEL, PERMIT_CATEGORIES, seed=SEED)
+        later = C.predict(model, later)
+    else:
+        later = later.limit(0).withColumn("prediction", F.lit(0.0))
+    said = F.when(F.col("prediction") == 1.0, PERMIT_CATEGORIES[1]).otherwise(PERMIT_CATEGORIES[0])
+    common = F.coalesce("common", F.lit(PERMIT_CATEGORIES[0]))
+    return later.join(baseline, "permit_type", "left").groupBy(F.year("issue_date").alias("year")).agg(
+        F.lit(n).cast("long").alias("n_train"), F.count("*").alias("n"),
+        F.avg((said == F.col(LABEL)).cast("double")).alias("accuracy"),
+        F.avg((common == F.col(LABEL)).cast("double")).alias("baseline"))
+
+
+def permit_feature_association(spark, folder):
+    """How strongly each feature goes with plan review, repeated permits counted once."""
+    rows = permit_clean(spark, folder).select("permit_nbr", *MODEL_COLUMNS).distinct()
+    return C.association(rows, FEATURES, LABEL)
+
+
+def majority(counts: DataFrame) -> DataFrame:
+    """The commonest category of each permit type as its prediction (ties to 'No Plan Check')."""
     best = counts.groupBy("permit_type").agg(
         F.max(F.struct("n", (F.col(LABEL) == "No Plan Check").alias("_pref"), F.col(LABEL).alias("c")))
         .alias("_b"))
+    return best.select("permit_type", F.col("_b.c").alias("prediction"))
+
+
+def baseline_predictions(cleaned: DataFrame) -> DataFrame:
+    """Per permit_type the majority category (ties to 'No Plan Check') as the prediction."""
+    counts = cleaned.groupBy("permit_type", LABEL).agg(F.count("*").alias("n"))
     # one row per permit type: bounded by the allow-list
-    best = best.select("permit_type", F.col("_b.c").alias("prediction"))
-    return cleaned.join(F.broadcast(best), "permit_type")
+    return cleaned.join(F.broadcast(majority(counts)), "permit_type")
 
 
 def permit_type_baseline_accuracy(spark, folder):
@@ -316,3 +385,18 @@ SELECT c.permit_nbr,
        (SELECT idx FROM i WHERE column_name = 'permit_category' AND value = c.permit_category)::DOUBLE AS label
 FROM c
 """
+
+PERMIT_FEATURE_ASSOCIATION_SQL = f"""
+WITH d AS (SELECT DISTINCT permit_nbr, {", ".join(MODEL_COLUMNS)} FROM ({PERMIT_CLEAN_SQL})),
+l AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS x, permit_category AS y FROM d" for c in FEATURES)}),
+o AS (SELECT feature, x, y, count(*) AS o FROM l GROUP BY ALL),
+r AS (SELECT feature, x, count(*) AS nx FROM l GROUP BY ALL),
+c AS (SELECT feature, y, count(*) AS ny FROM l GROUP BY ALL),
+n AS (SELECT feature, count(*) AS n, count(DISTINCT x) AS n_values, count(DISTINCT y) AS k FROM l GROUP BY feature),
+e AS (SELECT r.feature, r.x, c.y, nx * ny / n.n AS e FROM r JOIN c USING (feature) JOIN n USING (feature)),
+s AS (SELECT feature, sum((coalesce(o, 0) - e) ** 2 / e) AS chi2 FROM e LEFT JOIN o USING (feature, x, y)
+      GROUP BY feature)
+SELECT feature, n, n_values, CASE WHEN n_values > 1 AND k > 1 THEN chi2 END AS chi2, (n_values - 1) * (k - 1) AS df,
+       CASE WHEN n_values > 1 AND k > 1 THEN sqrt(chi2 / (n * least(n_values - 1, k - 1))) END AS cramers_v
+FROM n JOIN s USING (feature)
+"""

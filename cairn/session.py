@@ -97,15 +97,19 @@ def spread(df, *cols):
     return df.repartition(n, *cols) if cols else df.repartition(n)
 
 
-def fixed_layout(df, partitions: int = 64):
-    """Deal rows out by a hash of their values and sort them within each partition.
+def fixed_layout(df, rows: int):
+    """Deal ``rows`` rows out by a hash of their values and sort them within each partition.
 
     Learners that draw bootstrap samples partition by partition then build
     the same model from the same rows, however the input was split and
-    whatever the number of cores. Raise ``partitions`` for tables whose
-    model columns exceed a few gigabytes.
+    whatever the number of cores. The number of partitions grows with the
+    square root of the rows: a tree level is one task per partition, so few
+    rows must not be spread thin, and a billion rows still make partitions
+    of under a million.
     """
+    from math import isqrt
+
     from pyspark.sql import functions as F
 
     row = F.xxhash64(*df.columns)
-    return df.repartition(partitions, row).sortWithinPartitions(row, *df.columns)
+    return df.repartition(isqrt(rows) // 30 + 1, row).sortWithinPartitions(row, *df.columns)
