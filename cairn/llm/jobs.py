@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import exact, licenses, mixing, packing, pii, quality, simhash, substrings, tokenfile, vectors
-from cairn.llm.tokens import read_vocabulary
+from cairn.llm import alignment, exact, licenses, mixing, packing, pii, quality, simhash, substrings, tokenfile, vectors
+from cairn.llm.tokens import read_model, read_vocabulary
 from cairn.session import read_table, run_folder
 
 #: Share of each language in the mixed corpus; others count as much as Spanish.
@@ -100,3 +100,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 200 bytes or more that stand elsewhere too."""
     kept = substrings.remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    return alignment.align_tokens(read_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"),
+                                  read_model("piece_bpe_32k.model"))

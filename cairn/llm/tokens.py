@@ -34,6 +34,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def read_model(name: str, folder: str | None = None) -> bytes:
+    """The bytes of a binary tokenizer file, read as ``read_vocabulary`` does."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 class Encoder:
     """Encodes Arrow string arrays to one flat array of ids and row offsets."""
 
