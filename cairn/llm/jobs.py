@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import alignment, exact, licenses, mixing, packing, pii, quality, simhash, substrings, tokenfile, vectors
+from cairn.llm import alignment, exact, licenses, mixing, packing, pii, quality, simhash, substrings, tokenfile, vectors, webtext
 from cairn.llm.tokens import read_model, read_vocabulary
 from cairn.session import read_table, run_folder
 
@@ -106,3 +106,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
     return alignment.align_tokens(read_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"),
                                   read_model("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return webtext.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
