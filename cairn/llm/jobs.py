@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import alignment, exact, licenses, mixing, packing, pii, quality, simhash, substrings, tokenfile, vectors, webtext
+from cairn.llm import (
+    alignment, exact, licenses, mixing, packing, pii, quality, search, simhash, substrings, tokenfile, vectors, webtext)
 from cairn.llm.tokens import read_model, read_vocabulary
 from cairn.session import read_table, run_folder
 
@@ -111,3 +112,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return webtext.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
