@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.common import ready
 from cairn.llm.memo import Memo
-from cairn.llm.tokens import WORD
+from cairn.llm.tokens import BLANK, SIGNS, WORD, Encoder
 from cairn.session import run_folder
 
 AT_ONCE = 2_000_000   # bytes of text aligned together; a longer text stands alone
@@ -32,50 +32,27 @@ KNOWN = 400_000       # words and windows that a worker remembers
 SECOND = np.uint32(1 << 31)  # marks ids of the second tokenizer in a window's key
 
 
-def byte_of_sign() -> dict[str, int]:
-    """The printable sign that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 class Side:
-    """One tokenizer: encodes words and knows the bytes of each id."""
+    """The bytes of each id of one tokenizer."""
 
     def __init__(self, pieces: list[bytes]):
         self.pieces = pa.array(pieces, pa.large_binary())
         self.size = np.array([len(p) for p in pieces], np.int64)
         self.spaced = np.array([p.startswith(b" ") for p in pieces])
 
-    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of words that each start with their only space, encoded together, and how many each has."""
-        parts, lens = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for k in range(0, len(words), JOINED):
-            part = words[k:k + JOINED]
-            ids = self.encode(["".join(part)])[0]
-            starts = np.flatnonzero(self.spaced[ids])
-            if len(starts) != len(part):
-                own = self.encode(part)
-                ids, starts = np.concatenate(own), np.cumsum([0, *map(len, own[:-1])])
-            parts.append(ids)
-            lens.append(np.diff(starts, append=len(ids)))
-        return np.concatenate(parts), np.concatenate(lens)
-
 
 class ByteLevel(Side):
     """A byte-level vocabulary of the tokenizers library; strings of special tokens count as text."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        signs = byte_of_sign()
-        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        super().__init__([bytes(signs[c] for c in n) if all(c in signs for c in n) else n.encode() for n in names])
+        self.encoder = Encoder(vocabulary, special_as_text=True)
+        byte, names = {s: b for b, s in SIGNS.items()}, self.encoder.tokenizer
+        names = [names.id_to_token(i) or "" for i in range(names.get_vocab_size())]
+        super().__init__([bytes(byte[c] for c in n) if all(c in byte for c in n) else n.encode() for n in names])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def piece_ids(self, pieces: pa.Array) -> pa.Array:
+        ids, bounds = self.encoder.encode(pieces)
+        return pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(ids))
 
 
 class Pieces(Side):
@@ -94,6 +71,25 @@ class Pieces(Side):
         ids = self.model.encode([t[1:] if o else t for t, o in zip(texts, own)], num_threads=1)
         return [np.array(i if o else i[1:], np.uint32) for i, o in zip(ids, own)]
 
+    def piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece; words that start with their only space are encoded together."""
+        plain = pc.match_substring_regex(pieces, f"^ {WORD}+$").to_numpy(zero_copy_only=False)
+        words = pieces.filter(pa.array(plain)).to_pylist()
+        parts, lens = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(words), JOINED):
+            part = words[k:k + JOINED]
+            ids = self.encode(["".join(part)])[0]
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) != len(part):
+                own = self.encode(part)
+                ids, starts = np.concatenate(own), np.cumsum([0, *map(len, own[:-1])])
+            parts.append(ids)
+            lens.append(np.diff(starts, append=len(ids)))
+        single = self.encode(pieces.filter(pa.array(~plain)).to_pylist())
+        ends = np.cumsum(np.concatenate([[0], *lens, [len(x) for x in single]])).astype(np.int64)
+        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]), kind="stable")
+        return pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*parts, *single]))).take(pa.array(order))
+
 
 def _content(values: pa.Array) -> memoryview:
     """All bytes of a large binary array, end to end."""
@@ -101,10 +97,6 @@ def _content(values: pa.Array) -> memoryview:
     return memoryview(values.buffers()[2] or b"")[at[0]:at[-1]]
 
 
-#: Bytes that white space can start with. Where one follows, texts are not cut.
-BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
-
-
 class Aligner:
     """Encodes texts with both tokenizers and aligns them, remembering words and windows."""
 
@@ -115,16 +107,9 @@ class Aligner:
 
     def _encode(self, words: pa.Array) -> list[pa.Array]:
         """Ids of each word by both tokenizers, and whether both give its bytes back."""
-        texts = words.cast(pa.large_string())
-        plain = pc.match_substring_regex(texts, f"^ {WORD}+$").to_numpy(zero_copy_only=False)
-        order = pa.array(np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]), kind="stable"))
-        one, rest = texts.filter(pa.array(plain)).to_pylist(), texts.filter(pa.array(~plain)).to_pylist()
-        found, same = [], np.ones(len(words), bool)
+        texts, found, same = words.cast(pa.large_string()), [], np.ones(len(words), bool)
         for side in self.sides:
-            flat, lens = side.words(one)
-            single = side.encode(rest) if rest else []
-            flat, ends = np.concatenate([flat, *single]), np.cumsum(np.concatenate([[0], lens, [len(x) for x in single]]))
-            ids = pa.LargeListArray.from_arrays(pa.array(ends.astype(np.int64)), pa.array(flat)).take(order)
+            ids = side.piece_ids(texts)
             found.append(ids)
             back = side.pieces.take(ids.flatten())
             if _content(back) != _content(words):

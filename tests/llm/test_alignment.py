@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cairn.llm import alignment, jobs
-from cairn.llm.tokens import read_model, read_vocabulary
+from cairn.llm.tokens import SIGNS, read_model, read_vocabulary
 
 # Made up for the test: repeated and odd white space, strings of special tokens, signs of several bytes.
 ODD = ["a", "  two  spaces ", " x", "\n\nab\n c \n", "<|endoftext|> <s> <unk>", "▁x", "x ▁", "é日 　 　a", "a b  c",
@@ -21,7 +21,7 @@ def plain(texts):
     first, second = Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json")), SentencePieceProcessor(
         model_proto=read_model("piece_bpe_32k.model"))
     first.encode_special_tokens = True
-    signs, names = alignment.byte_of_sign(), {i: n for n, i in first.get_vocab().items()}
+    signs, names = {s: b for b, s in SIGNS.items()}, {i: n for n, i in first.get_vocab().items()}
 
     def second_bytes(i):
         piece = second.id_to_piece(i)
