@@ -153,7 +153,8 @@ class Aligner:
         cut[bounds[1:] - 1] = False
         cut[bounds[:-1]] = True
         at = np.append(np.flatnonzero(cut), len(data))
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
         return words.dictionary_encode(), np.searchsorted(at, bounds)
 
     def align(self, texts: pa.Array):
@@ -201,8 +202,8 @@ class Aligner:
         taken = links.take(pa.array(rows))
         link_ends = np.concatenate([[0], np.cumsum(pc.list_value_length(taken).to_numpy())])[bounds]
         n_groups = np.concatenate([[0], np.cumsum(groups.to_numpy()[rows])])[bounds]
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), written.take(pa.array(rows))), pa.scalar(";", pa.large_string())) \
-            if len(rows) else pa.array([""] * len(ok), pa.large_string())
+        own = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), written.take(pa.array(rows)))
+        joined = pc.binary_join(own, pa.scalar(";", pa.large_string()))
         return (ok, *(np.diff(x) for x in (*text_ends, n_groups, link_ends)), joined, taken.flatten().to_numpy(), link_ends)
 
 
@@ -266,7 +267,7 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, id_col: str = "doc_
             out = pd.DataFrame({"portion": task + number, "doc_id": batch.column(0).to_pandas(types_mapper=pd.ArrowDtype),
                                 **dict(zip(("n_a", "n_b", "n_groups", "n_links"), n)), "groups_sha256": sha,
                                 "places": [p[0] for p in per], "times": [p[1] for p in per]})
-            kinds = pa.schema([("portion", pa.int64()), ("doc_id", pa.int64()), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")),
+            kinds = pa.schema([*((c, pa.int64()) for c in ("portion", "doc_id", "n_a", "n_b", "n_groups", "n_links")),
                                ("groups_sha256", pa.string()), ("places", pa.binary()), ("times", pa.binary()),
                                ("pairs", pa.list_(pa.int64())), ("docs", pa.list_(pa.int32()))])
             yield pa.RecordBatch.from_pandas(out.assign(pairs=None, docs=None), kinds, preserve_index=False)

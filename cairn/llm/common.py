@@ -24,6 +24,19 @@ def ready(df: DataFrame) -> DataFrame:
     return df
 
 
+def bounded_sample(df: DataFrame, most: int, *key: str) -> DataFrame:
+    """At most ``most`` rows of ``df``, the same for the same rows: those whose ``key`` hashes low enough.
+
+    Rows are counted first, so every task sends only its part of the sample
+    to the Spark driver, however many tasks there are.
+    """
+    count = df.count()
+    if count <= most:
+        return df
+    share = (most - 4 * most ** 0.5) / count
+    return df.where(F.pmod(F.xxhash64(*key), F.lit(1 << 40)) < int(share * (1 << 40))).limit(most)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from cairn.session import read_table, run_folder
 
 #: Share of each language in the mixed corpus; others count as much as Spanish.
 LANGUAGES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+#: Feeds taken in bulk, without a choice of documents.
+BULK = ("src0",)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,19 +78,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"))
 
 
-def mixture(docs: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
+def mixture(docs: DataFrame, total_share: float, max_epochs: int, bulk: Sequence[str] = BULK) -> DataFrame:
     """Documents mixed to the language targets, with sources of one language weighing the same.
 
-    Sources that hold over a tenth of the documents form a domain of their
-    own with three tenths of the weight, so that no single feed fills the mix.
+    The feeds named in ``bulk`` form a domain of their own with three tenths
+    of the weight, so that they do not fill the mix. Languages that
+    ``LANGUAGES`` does not name, and documents without one, count as much as
+    Spanish each.
     """
-    sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    bulk = [r["source"] for r in sizes.where(F.col("n") > total / 10).collect() if r["source"] is not None]
-    domain = F.when(F.col("source").isin(bulk), "bulk").otherwise("curated") if 0 < len(bulk) < 10 else F.lit("curated")
+    domain = F.when(F.col("source").isin(*bulk), "bulk").otherwise("curated")
     weights = {("bulk",): 0.3, ("curated",): 0.7}
-    weights |= {(d, lang): w for d in ("bulk", "curated") for lang, w in LANGUAGES.items()}
-    weights |= {(d, "(none)"): 0.1 for d in ("bulk", "curated")}
+    weights |= {(d, lang): w for d in ("bulk", "curated") for lang, w in (LANGUAGES | {None: LANGUAGES["es"]}).items()}
     return mixing.mix(docs, weights, total_share, domain, max_epochs)
 
 

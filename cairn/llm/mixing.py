@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -13,40 +15,46 @@ from cairn.llm.common import stored
 RANGE = 1 << 40       # values of the seeded order
 PER_SLICE = 100_000   # documents of a leaf ordered together in one task, about
 SMALL = 100_000       # leaves that every executor may hold; more are joined by shuffle
-LEVELS = ("domain", "lang", "source")
 
 
-def budgets(leaves: Mapping[tuple, float], total: float, weights: Mapping[tuple, float],
-            path: tuple = ()) -> dict[tuple, float]:
-    """Token budget of each leaf.
+def _weight(level: int, names: list[str], weights: Mapping[tuple, float]) -> Column:
+    """The weight of a row's child at ``level`` of the tree, from the longest matching rule."""
+    weight = F.lit(1.0)
+    for path, share in sorted(weights.items(), key=lambda r: r[0][-1] is not None):
+        if len(path) == level + 1:
+            same = [F.lit(v is None) | (F.col(n) == F.lit(v)) for n, v in zip(names, path)]
+            weight = F.when(reduce(and_, same), F.lit(float(share))).otherwise(weight)
+    return weight
 
-    ``leaves`` maps a path (domain, language, source) to the most tokens the
-    leaf can give; ``weights`` maps any path or its beginning to its share
-    among its siblings (default 1). What a child cannot fill goes to its
-    siblings, and only what all of them cannot fill goes up to the parent's
-    siblings.
+
+def budgets(leaves: DataFrame, total: float, weights: Mapping[tuple, float]) -> DataFrame:
+    """Token budget of each leaf: adds ``budget`` to rows of _domain, _lang, _source and room.
+
+    ``room`` is the most that a leaf can give. ``weights`` maps a path of the
+    tree, such as ("web", "en"), to its share among its siblings; None as the
+    last part stands for all siblings not named, and what no rule covers
+    weighs 1. What a child cannot fill goes to its siblings, and only what
+    all of them cannot fill goes up to the parent's siblings.
+
+    Siblings are filled in the order of room for their weight, so one pass of
+    window sums tells which are full and what level the others reach.
     """
-    if path in leaves:
-        return {path: min(total, leaves[path])}
-    room: dict[tuple, float] = {}
-    for leaf, most in leaves.items():
-        if leaf[:len(path)] == path:
-            child = leaf[:len(path) + 1]
-            room[child] = room.get(child, 0.0) + most
-    share, left, open_ = {}, min(total, sum(room.values())), {c: weights.get(c, 1.0) for c in room}
-    open_ = {c: w for c, w in open_.items() if w > 0}
-    while open_:
-        scale = left / sum(open_.values())
-        full = [c for c, w in open_.items() if w * scale >= room[c]]
-        if not full:
-            share |= {c: w * scale for c, w in open_.items()}
-            break
-        for c in full:
-            share[c] = room[c]
-            left -= room[c]
-            del open_[c]
-    return {leaf: b for c, s in share.items() for leaf, b in budgets(
-        {k: v for k, v in leaves.items() if k[:len(c)] == c}, s, weights, c).items()}
+    names = ["_domain", "_lang", "_source"]
+    weighed = leaves.withColumns({f"_w{k}": _weight(k, names, weights) for k in range(3)})
+    weighed = weighed.withColumn("_open", F.when(F.least("_w0", "_w1", "_w2") > 0, F.col("room")).otherwise(0.0))
+    given = weighed.agg(F.least(F.lit(float(total)), F.coalesce(F.sum("_open"), F.lit(0.0))).alias("budget"))
+    for k in range(3):
+        above, own = names[:k], names[:k + 1]
+        rooms = weighed.groupBy(*own).agg(F.sum("_open").alias("r"), F.max(f"_w{k}").alias("w")).where("w > 0")
+        rows = rooms.join(given, above) if above else rooms.crossJoin(given)
+        family, rank = W.partitionBy(*above), W.partitionBy(*above).orderBy(F.col("r") / F.col("w"), own[-1])
+        rows = rows.withColumns({"r0": F.sum("r").over(rank) - F.col("r"), "w0": F.sum("w").over(rank) - F.col("w"),
+                                 "ws": F.sum("w").over(family)})
+        rows = rows.withColumn("full", F.col("r") * (F.col("ws") - F.col("w0")) <= F.col("w") * (F.col("budget") - F.col("r0")))
+        left = F.col("budget") - F.sum(F.when(F.col("full"), F.col("r")).otherwise(0.0)).over(family)
+        open_ = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("w"))).over(family)
+        given = rows.select(*own, F.when(F.col("full"), F.col("r")).otherwise(F.col("w") * left / open_).alias("budget"))
+    return leaves.join(given, names, "left").withColumn("budget", F.coalesce("budget", F.lit(0.0)))
 
 
 def mix(docs: DataFrame, weights: Mapping[tuple, float], total_share: float, domain: Column | None = None,
@@ -62,8 +70,8 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], total_share: float, dom
     0) and ``_tokens``. Null languages, sources and domains form leaves of
     their own. Rows that repeat an id share their place in the order.
 
-    Only per-leaf totals reach the Spark driver: one row for each source and
-    language, whatever the number of documents.
+    Sources are counted and given their budgets in Spark: two totals reach
+    its driver, whatever the number of documents and sources.
     """
     order = [F.pmod(F.xxhash64(F.lit(seed), F.lit(e), F.col(id_col)), F.lit(RANGE)) for e in range(max_epochs)]
     names = ["_domain", "_lang", "_source"]
@@ -71,18 +79,15 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], total_share: float, dom
     rows = docs.withColumns({n: F.coalesce(c.cast("string"), F.lit("(none)")) for n, c in place.items()}).withColumn(
         "_tokens", F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long"))
     narrow = stored(rows.select(*names, "_tokens", F.array(*order).alias("_at")))
-    stats = {tuple(r[:3]): (r[3], r[4]) for r in narrow.groupBy(*names).agg(F.sum("_tokens"), F.count("*")).collect()}
-    spark = docs.sparkSession
-    wanted = total_share * sum(t for t, _ in stats.values())
-    given = budgets({k: float(t * max_epochs) for k, (t, _) in stats.items()}, wanted, weights)
-    plan = []
-    for leaf, (tokens, count) in stats.items():
-        whole = int(given.get(leaf, 0.0) / tokens + 1e-9) if tokens else int(leaf in given)
-        whole = min(whole, max_epochs)
-        rest = int(given.get(leaf, 0.0) - whole * tokens) if whole < max_epochs else 0
-        plan.append((*leaf, whole, max(rest, 0), RANGE // (count // PER_SLICE + 1) + 1))
-    leaves = spark.createDataFrame(plan, "_domain string, _lang string, _source string, _whole int, _rest long, _width long")
-    small = F.broadcast if len(plan) <= SMALL else (lambda table: table)
+    sizes = stored(narrow.groupBy(*names).agg(F.sum("_tokens").alias("_all"), F.count("*").alias("_count")).withColumn(
+        "room", F.col("_all") * F.lit(float(max_epochs))))
+    number, tokens = sizes.agg(F.count("*"), F.coalesce(F.sum("_all"), F.lit(0))).first()
+    whole = F.least(F.lit(max_epochs), F.when(F.col("_all") > 0, F.floor(F.col("budget") / F.col("_all") + 1e-9)).otherwise(1))
+    rest = F.when(F.col("_whole") < max_epochs, F.floor(F.col("budget") - F.col("_whole") * F.col("_all"))).otherwise(0)
+    leaves = stored(budgets(sizes, total_share * tokens, weights).withColumn("_whole", whole.cast("int")).select(
+        *names, "_whole", F.greatest(rest, F.lit(0)).cast("long").alias("_rest"),
+        (F.floor(F.lit(RANGE) / (F.floor(F.col("_count") / PER_SLICE) + 1)) + 1).alias("_width")))
+    small = F.broadcast if number <= SMALL else (lambda table: table)
 
     # The last, partial epoch ends at a cut in its order: find the slice that holds it, then the document.
     last = narrow.join(small(leaves), names).where("_rest > 0").select(

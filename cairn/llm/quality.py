@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.boosting import BINS, binned, cut_points, grow, sigmoid
-from cairn.llm.common import ready, stored
+from cairn.llm.common import bounded_sample, ready, stored
 
 FEATURES = ["log_words", "word_length", "distinct_words", "repeats_in_row", "top_line", "line_words",
             "pipes", "symbols", "digits", "capitals", "sentence_ends", "wide_characters", "brackets"]
@@ -124,8 +124,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, train: Column | None = No
 
     rows = stored(ready(docs).select(F.col(id_col).alias("doc_id"), features(F.col(text_col)).alias("f")))
     marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("mark")).where("mark IN (0, 1)")
-    chosen = rows.join(marks.where(train) if train is not None else marks, "doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("f.*", "mark").toPandas()
+    labelled = rows.join(marks.where(train) if train is not None else marks, "doc_id")
+    chosen = bounded_sample(labelled, sample_rows, "doc_id").select("f.*", "mark").toPandas()
+    chosen = chosen.sort_values([*FEATURES, "mark"])
     model = fit(chosen[FEATURES].to_numpy(float), chosen["mark"].to_numpy(float))
 
     @F.pandas_udf("double")

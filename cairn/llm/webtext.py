@@ -187,4 +187,5 @@ def main_text(pages: DataFrame, least: int = 10, id_col: str = "page_id", url_co
     found = seen.withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int")).join(template, ["host", "part", "salt"])
     gone = found.groupBy("key").agg(F.collect_set("part").alias("gone"))
     kept = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.arrays_overlap(b["around"], "gone"), F.lit(False)))
-    return blocks.join(gone, "key", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
+    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")
+    return blocks.join(gone, "key", "left").select("page_id", "url", text)
