@@ -140,8 +140,8 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: str, end_id: int, i
 
     packed = ready(rows).mapInArrow(
         blocks, "part int, doc_id long, n_tokens long, block_starts array<int>, blocks binary")
-    # By range, so that each part has a task of its own.
-    (packed.repartitionByRange(len(borders) + 1, "part").sortWithinPartitions("part", "doc_id")
+    # Each part has a task of its own; no pass over the texts is needed to choose it.
+    (packed.repartitionById(len(borders) + 1, F.col("part")).sortWithinPartitions("part", "doc_id")
      .write.partitionBy("part").parquet(path))
 
 
