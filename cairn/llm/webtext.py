@@ -186,6 +186,8 @@ def main_text(pages: DataFrame, least: int = 10, id_col: str = "page_id", url_co
     template = template.select("host", "part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     found = seen.withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int")).join(template, ["host", "part", "salt"])
     gone = found.groupBy("key").agg(F.collect_set("part").alias("gone"))
-    kept = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.arrays_overlap(b["around"], "gone"), F.lit(False)))
+    kept = F.filter("main", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "gone"), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")
-    return blocks.join(gone, "key", "left").select("page_id", "url", text)
+    # Only what can stay moves to the join.
+    main = F.transform(F.filter("blocks", lambda b: b["main"]), lambda b: F.struct(b["text"].alias("text"), b["around"].alias("around")))
+    return blocks.select("key", "page_id", "url", main.alias("main")).join(gone, "key", "left").select("page_id", "url", text)
