@@ -10,8 +10,10 @@ turned into ``min_count = ceiling(support * N)`` in exact decimal arithmetic.
   item (suffix), so extending a level is a row-local ``posexplode`` and
   counting is one partial aggregation; baskets are never joined back.
   Levels are checkpointed to the shared checkpoint folder to cut lineage.
-* Closed sets and minimal generators compare each itemset with its
-  one-item-smaller subsets through equi-joins on the itemset key.
+* ``mine_closed`` and ``mine_generators`` grow closed sets and minimal
+  generators directly, over baskets stored as bitmaps. For a table of
+  frequent itemsets that exists already, ``closed_itemsets`` and
+  ``minimal_generators`` compare each with its one-item-smaller subsets.
 """
 
 from __future__ import annotations
@@ -274,6 +276,129 @@ def minimal_generators(itemsets: DataFrame, shortest_only: bool = False) -> Data
     return out
 
 
+WORD = 62  # items per number of a bitmap
+
+
+class _Bitmaps:
+    """Baskets as bitmaps of their frequent items, equal baskets counted together.
+
+    ``rows`` has idx (numbers of the items, ascending), w (the same as
+    bitmap words) and n (baskets). What is common to a group of baskets is
+    then a plain aggregate, ``bit_and``.
+    """
+
+    def __init__(self, tx: DataFrame, min_count: int):
+        self.counts = dict(frequent_item_list(tx, min_count))
+        self.items = sorted(self.counts)
+        self.words = -(-len(self.items) // WORD)
+        # At most (total items) / min_count rows.
+        numbers = tx.sparkSession.createDataFrame(list(enumerate(self.items)), "i int, item string")
+        idx = tx.select("tid", F.explode("items").alias("item")).join(F.broadcast(numbers), "item").groupBy("tid").agg(
+            F.array_sort(F.collect_set("i")).alias("idx"))
+        self.rows = _checkpointed(idx.groupBy("idx").agg(F.count("*").alias("n")).withColumn("w", self.bits(F.col("idx"))))
+
+    def bits(self, idx: Column) -> Column:
+        def word(k: int) -> Column:
+            own = F.filter(idx, lambda i: F.floor(i / WORD) == k)
+            return F.aggregate(own, F.lit(0).cast("long"), lambda s, i: s + power(i % WORD))
+        return F.array(*[word(k) for k in range(self.words)])
+
+    def common(self) -> Column:
+        return F.array(*[F.bit_and(F.col("w")[k]) for k in range(self.words)])
+
+    def names(self, bits: Column) -> Column:
+        """The items of a bitmap, sorted."""
+        held = F.filter(F.sequence(F.lit(0), F.lit(len(self.items) - 1)), lambda i: has_bit(bits, i))
+        return F.transform(held, lambda i: F.element_at(_literal_array(self.items), i + 1))
+
+
+def power(i: Column) -> Column:
+    """2 to the power of ``i``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), i)
+
+
+def has_bit(bits: Column, i: Column) -> Column:
+    word = F.element_at(bits, (F.floor(i / WORD) + 1).cast("int"))
+    return F.call_function("shiftright", word, i % WORD) % 2 == 1
+
+
+def mine_closed(tx: DataFrame, min_count: int, n: int | None = None) -> DataFrame:
+    """Closed frequent itemsets (items, freq), grown from closure to closure.
+
+    A closed set is extended by an item, and whatever all baskets of the
+    result share joins it at once. An extension counts only if the closure
+    adds no item before the extending one, so each closed set is reached
+    exactly once and itemsets that are not closed are never listed: items
+    that always occur together cost as much as one. ``tx`` has tid and items;
+    ``n`` is the number of its rows, if known.
+    """
+    maps, spark = _Bitmaps(tx, min_count), tx.sparkSession
+    if not maps.items:
+        return spark.createDataFrame([], "items array<string>, freq bigint")
+    total = tx.count() if n is None else n
+    root = [sum(1 << i % WORD for i, item in enumerate(maps.items) if i // WORD == k and maps.counts[item] == total)
+            for k in range(maps.words)]
+    base = F.array(*[F.lit(b).cast("long") for b in root])
+    rows = maps.rows.select(base.alias("q"), F.lit(-1).alias("core"), "idx", "w", "n")
+    levels = [spark.createDataFrame([(root, total)] if any(root) else [], "q array<long>, freq bigint")]
+    while True:
+        free = F.filter("idx", lambda i: (i > F.col("core")) & ~has_bit(F.col("q"), i))
+        grown = rows.select("q", "idx", "w", "n", F.explode(free).alias("i"))
+        sets = grown.groupBy("q", "i").agg(F.sum("n").alias("freq"), maps.common().alias("closure"))
+        before = [F.when(F.floor(F.col("i") / WORD) > k, F.lit((1 << WORD) - 1)).when(
+            F.floor(F.col("i") / WORD) == k, power(F.col("i") % WORD) - 1).otherwise(0)
+            for k in range(maps.words)]
+        kept = F.lit(True)
+        for k, mask in enumerate(before):
+            kept &= F.col("closure")[k].bitwiseXOR(F.col("q")[k]).bitwiseAND(mask.cast("long")) == 0
+        sets = _checkpointed(sets.where((F.col("freq") >= min_count) & kept))
+        number = sets.count()
+        if not number:
+            break
+        levels.append(sets.select(F.col("closure").alias("q"), "freq"))
+        small = F.broadcast if number <= BROADCAST_ROWS else (lambda table: table)
+        rows = grown.join(small(sets.select("q", "i", "closure")), ["q", "i"]).select(
+            F.col("closure").alias("q"), F.col("i").alias("core"), "idx", "w", "n")
+        rows = _checkpointed(rows.where(F.element_at("idx", -1) > F.col("core")))
+    return _union(levels).select(maps.names(F.col("q")).alias("items"), "freq")
+
+
+def mine_generators(tx: DataFrame, min_count: int) -> DataFrame:
+    """Minimal generators of the frequent itemsets (items, freq, closure), grown level by level.
+
+    An itemset with a non-empty subset of equal count is dropped at once, and
+    none of its supersets is looked at, as they have such a subset too. The
+    closure is what all baskets of a generator share.
+    """
+    maps, spark = _Bitmaps(tx, min_count), tx.sparkSession
+    if not maps.items:
+        return spark.createDataFrame([], "items array<string>, freq bigint, closure array<string>")
+    rows, levels = maps.rows.select(F.array().cast("array<int>").alias("g"), "idx", "w", "n"), []
+    while True:
+        last = F.coalesce(F.try_element_at("g", F.lit(-1)), F.lit(-1))
+        grown = rows.select("g", "idx", "w", "n", F.explode(F.filter("idx", lambda i: i > last)).alias("i"))
+        sets = grown.groupBy("g", "i").agg(F.sum("n").alias("freq"), maps.common().alias("closure"))
+        sets = sets.where(F.col("freq") >= min_count)
+        if levels:
+            parts = sets.select("g", "i", "freq", F.explode(F.concat("g", F.array("i"))).alias("x")).select(
+                "g", "i", "freq", F.array_remove(F.concat("g", F.array("i")), F.col("x")).alias("sub"))
+            above = levels[-1].select(F.concat("g", F.array("i")).alias("sub"), F.col("freq").alias("more"))
+            fits = parts.join(above, "sub").where(F.col("more") > F.col("freq")).groupBy("g", "i").count()
+            sets = sets.join(fits.where(F.col("count") == F.size("g") + 1).select("g", "i"), ["g", "i"])
+        sets = _checkpointed(sets)
+        number = sets.count()
+        if not number:
+            break
+        levels.append(sets)
+        small = F.broadcast if number <= BROADCAST_ROWS else (lambda table: table)
+        rows = _checkpointed(grown.join(small(sets.select("g", "i")), ["g", "i"]).select(
+            F.concat("g", F.array("i")).alias("g"), "idx", "w", "n").where(F.element_at("idx", -1) > F.element_at("g", -1)))
+    if not levels:
+        return spark.createDataFrame([], "items array<string>, freq bigint, closure array<string>")
+    items = F.transform(F.concat("g", F.array("i")), lambda i: F.element_at(_literal_array(maps.items), i + 1))
+    return _union(levels).select(items.alias("items"), "freq", maps.names(F.col("closure")).alias("closure"))
+
+
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
     """Rules with one consequent item: antecedent, consequent, freq, confidence, lift.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import patterns as P
-from cairn.session import checkpoint_root, read_table
+from cairn.session import checkpoint_root, read_table, run_folder
 
 ITEM_SUPPORT = 0.01
 CATEGORY_SUPPORT = 0.05
@@ -105,13 +105,14 @@ def baskets_from_tidsets(spark, folder):
 
 
 def basket_closed_itemsets(spark, folder):
-    tx, n, c, fi = _mine(spark, folder)
-    return P.report(P.closed_itemsets(fi), n)
+    tx = basket_table(spark, folder)
+    n = tx.count()
+    return P.report(P.mine_closed(tx, P.min_count_for(n, ITEM_SUPPORT), n), n)
 
 
 def basket_minimal_generators(spark, folder):
-    tx, n, c, fi = _mine(spark, folder)
-    g = P.minimal_generators(fi)
+    tx = basket_table(spark, folder)
+    g = P.mine_generators(tx, P.min_count_for(tx.count(), ITEM_SUPPORT))
     return g.select(P.item_key(F.col("items")).alias("items"), F.size("items").cast("int").alias("size"),
                     "freq", P.item_key(F.col("closure")).alias("closure"))
 
@@ -159,9 +160,12 @@ def baskets_late_remine(spark, folder):
     return out.select(P.item_key(F.col("items")).alias("items"), "freq_base", "freq_all")
 
 
-def closed_generators_report(spark, folder):
+def closed_generators_report(spark, folder, generators: str | None = None):
     """Closed itemsets before and after late baskets, at the on-time threshold.
 
+    The minimal generators of all baskets, with their closures, are written
+    to the new folder ``generators`` (default: one for this run).
+
     Mines all baskets at c = ceiling(0.01 N_on_time), builds the tidsets of
     those itemsets, and derives on-time frequencies from the tidsets (every
     itemset frequent on time is frequent overall, since counts only grow).
@@ -172,6 +176,7 @@ def closed_generators_report(spark, folder):
     c = P.min_count_for(base.count(), ITEM_SUPPORT)
     all_tx = tagged.select("tid", "items")
     fa = P.fp_growth(all_tx, c)
+    P.minimal_generators(fa).write.parquet(generators or run_folder(spark, "generators"))
     rows = P.tidsets(all_tx, fa)
     late = tagged.select("tid", "late")
     fb = (rows.join(late, "tid").where(~F.col("late")).groupBy("items").agg(F.count("*").alias("freq"))

@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators import patterns as P
@@ -135,3 +136,39 @@ def test_dna_sets_and_sequences(spark):
     ps2 = [r["p"] for r in P.sequential_patterns(more, 4, 10).select(
         F.array_join(F.flatten("sequence"), "").alias("p")).collect()]
     assert len(ps2) == 69 and sorted(p for p in ps2 if len(p) == 5) == ["TCGGT", "TCTGT"]
+
+
+def random_baskets(spark, seed, n=300):
+    # made-up baskets with items that imply each other
+    draw = random.Random(seed)
+    rows = []
+    for i in range(n):
+        held = {f"i{draw.randint(0, 11):02d}" for _ in range(draw.randint(0, 6))} | ({"z"} if seed % 2 else set())
+        held |= {"i90", "i91"} if "i00" in held else set()
+        rows.append((i, sorted(held)))
+    return spark.createDataFrame(rows, "tid long, items array<string>")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_direct_growth_equals_comparing_all_itemsets(spark, seed, monkeypatch):
+    monkeypatch.setattr(P, "WORD", 5)
+    tx = random_baskets(spark, seed)
+    every = P.fp_growth(tx, 6)
+    closed, made = P.closed_itemsets(every).collect(), P.mine_closed(tx, 6).collect()
+    assert len(made) == len(closed) > 20
+    assert sorted((r["items"], r["freq"]) for r in made) == sorted((r["items"], r["freq"]) for r in closed)
+    wanted = sorted((r["items"], r["freq"], r["closure"]) for r in P.minimal_generators(every).collect())
+    assert sorted((r["items"], r["freq"], r["closure"]) for r in P.mine_generators(tx, 6).collect()) == wanted
+
+
+def test_items_that_always_occur_together(spark):
+    together = [f"t{k:02d}" for k in range(25)]
+    tx = spark.createDataFrame([(i, together if i % 2 else [*together, "x"]) for i in range(40)] + [(99, [])], "tid long, items array<string>")
+    assert sorted((len(r["items"]), r["freq"]) for r in P.mine_closed(tx, 5).collect()) == [(25, 40), (26, 20)]
+    found = P.mine_generators(tx, 5).collect()
+    assert len(found) == 26 and all(len(r["items"]) == 1 for r in found)
+
+
+def test_growth_without_frequent_items(spark):
+    tx = spark.createDataFrame([(1, ["a"]), (2, [])], "tid long, items array<string>")
+    assert P.mine_closed(tx, 2).collect() == [] and P.mine_generators(tx, 2).collect() == []
