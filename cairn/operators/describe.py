@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.operators.prepare import number_rows
 from cairn.session import checkpoint_root
 
 SMALL_GROUPS = 10_000  # summary rows that are sent to every executor
@@ -187,28 +188,45 @@ def iqr_outliers(df: DataFrame, value: str, by=(), k: float = 1.5) -> DataFrame:
             .drop("_x"))
 
 
-def ranked(df: DataFrame, value: str, by=(), tie=()) -> DataFrame:
+def rank_across_tasks(df: DataFrame, order: Sequence[str], by=()) -> DataFrame:
+    """Adds each row's 1-based rank i in its group and the group size n, for groups of any size.
+
+    One range sort over group and order numbers all rows; a group's ranks
+    start at its first row. No task holds more than its range, even if one
+    group has most of the rows.
+    """
+    keys = _by(by)
+    rows = number_rows(df, [*keys, *order], "_pos")
+    groups = rows.groupBy(*keys).agg((F.min("_pos") - 1).alias("_off"), F.count("*").alias("n"))
+    return attach_groups(rows, groups, keys).withColumn("i", F.col("_pos") - F.col("_off")).drop("_pos", "_off")
+
+
+def ranked(df: DataFrame, value: str, by=(), tie=(), large: bool = False) -> DataFrame:
     """Measurements with their 1-based rank i in ascending order and the group size n.
 
     Ranking sorts each group inside one task, which suits groups bounded by a
-    natural size (such as the years of a station); ties are broken by ``tie``.
+    natural size (such as the years of a station); set ``large`` where a
+    group may be too large for that. Ties are broken by ``tie``.
     """
     keys = _by(by)
     d = df.withColumn("x", finite(F.col(value).cast("double"))).where(F.col("x").isNotNull())
+    if large:
+        return rank_across_tasks(d, ["x", *tie], keys)
     w = Window.partitionBy(*keys).orderBy(F.col("x"), *[F.col(t) for t in tie])
     wn = Window.partitionBy(*keys)
     return d.withColumn("i", F.row_number().over(w)).withColumn("n", F.count("*").over(wn))
 
 
-def box_stats(df: DataFrame, value: str, by=(), k: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by=(), k: float = 1.5, large: bool = False) -> DataFrame:
     """Box-plot numbers with Tukey hinges.
 
     Depths d2 = floor((n+3)/2)/2, d3 = (n+1)/2 and d4 = n+1-d2; the value at
     depth d is the mean of the order statistics at floor(d) and ceiling(d).
     Whiskers are the most extreme values inside the fences hinge -/+ k*h.
+    ``large`` ranks groups of any size, see ``ranked``.
     """
     keys = _by(by)
-    r = ranked(df, value, keys)
+    r = ranked(df, value, keys, large=large)
     n = F.col("n").cast("double")
     i = F.col("i").cast("double")
     d2 = F.floor((n + 3) / 2) / 2

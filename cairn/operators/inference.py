@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import dist
 from cairn.functions import special as S
-from cairn.operators.describe import _by, finite, join_groups, measurements
+from cairn.operators.describe import _by, attach_groups, finite, join_groups, measurements, rank_across_tasks
 from cairn.session import spread
 
 
@@ -306,20 +306,31 @@ def games_howell(df: DataFrame, value: str, group: str, by=(), level: float = 0.
                      (F.col("estimate") + F.col("_r") * F.col("_se")).alias("ci_high"))
 
 
-def qq_points(df: DataFrame, value: str, by=(), tie=()) -> DataFrame:
+def qq_points(df: DataFrame, value: str, by=(), tie=(), large: bool = False) -> DataFrame:
     """Normal Q-Q coordinates with the line through the quartiles.
 
     Rank i orders each group by value then ``tie``; p = (i - a)/(n + 1 - 2a)
     with a = 3/8 for n <= 10 else 1/2; z = Phi^-1(p). The line has slope
     (q3 - q1)/(z75 - z25) and passes through (z25, q1). Carries p, n and slope.
+    Each group is sorted in one task, or over many with ``large``.
     """
     keys = _by(by)
     d = df.withColumn("_x", finite(F.col(value).cast("double"))).where(F.col("_x").isNotNull())
-    w = Window.partitionBy(*keys).orderBy(F.col("_x"), *[F.col(t) for t in tie])
-    wg = Window.partitionBy(*keys)
-    d = (d.withColumn("i", F.row_number().over(w))
-          .withColumn("n", F.count("*").over(wg))
-          .withColumn("_q", F.percentile(F.col("_x"), [0.25, 0.75]).over(wg)))
+    if large:
+        d = rank_across_tasks(d, ["_x", *tie], keys)
+
+        def quantile(q: float) -> Column:
+            at = 1 + (F.col("n") - 1) * q
+            low, high = (F.max(F.when(F.col("i") == edge, F.col("_x"))) for edge in (F.floor(at), F.ceil(at)))
+            return low + F.max(at - F.floor(at)) * (high - low)
+
+        d = attach_groups(d, d.groupBy(*keys).agg(F.array(quantile(0.25), quantile(0.75)).alias("_q")), keys)
+    else:
+        w = Window.partitionBy(*keys).orderBy(F.col("_x"), *[F.col(t) for t in tie])
+        wg = Window.partitionBy(*keys)
+        d = (d.withColumn("i", F.row_number().over(w))
+              .withColumn("n", F.count("*").over(wg))
+              .withColumn("_q", F.percentile(F.col("_x"), [0.25, 0.75]).over(wg)))
     n = F.col("n").cast("double")
     a = F.when(n <= 10, F.lit(0.375)).otherwise(F.lit(0.5))
     d = d.withColumn("p", (F.col("i") - a) / (n + 1 - 2 * a)).withColumn("z", dist.norm_ppf(F.col("p")))

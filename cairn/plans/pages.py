@@ -199,7 +199,8 @@ def page_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_residual_qq(spark, folder):
     """Do the residuals of both models follow a normal distribution? Q-Q points with a 95% envelope."""
-    points = I.qq_points(page_residuals(spark, folder), "residual", ["model", "grp"], ["station_id", "year", "col_no"])
+    # the residuals of a country can be a large share of all
+    points = I.qq_points(page_residuals(spark, folder), "residual", ["model", "grp"], ["station_id", "year", "col_no"], large=True)
     return I.qq_envelope(points, "residual", 0.95).select(
         "model", "grp", "station_id", "year", "col_no", "residual", "i", "z", "line_y", "lower", "upper", "outside")
 

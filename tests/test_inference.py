@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.functions import special as S
+from cairn.operators import describe as D
 from cairn.operators import inference as I
 
 
@@ -185,3 +186,16 @@ def test_shapiro_wilk_leaves_out_groups_it_does_not_cover(spark):
                                   .alias("g"), F.col("id").cast("double").alias("x"))
     got = {r["g"]: (r["n"], r["w"] is None) for r in I.shapiro_wilk(df, "x", ["g"]).collect()}
     assert got == {"big": (5100, True), "tiny": (2, True), "fits": (98, False)}
+
+
+def test_ranks_over_many_tasks_equal_ranks_in_one(spark):
+    # one group holds most of the rows, one has a null name, many values are equal
+    df = spark.range(3000).selectExpr(
+        "id", "CASE WHEN id % 10 < 7 THEN 'big' WHEN id % 10 < 9 THEN concat('g', id % 40) END AS g",
+        "CASE WHEN id % 97 = 0 THEN NULL ELSE round(sin(id * id) * 5, 1) END AS v")
+    one, many = (I.qq_points(df, "v", ["g"], ["id"], large=large).toPandas().set_index("id").sort_index() for large in (False, True))
+    assert (one["i"] == many["i"]).all() and (one["n"] == many["n"]).all() and len(one) == len(many)
+    for c in ("z", "line_y"):
+        assert one[c].tolist() == pytest.approx(many[c].tolist(), nan_ok=True)
+    boxes = [sorted(D.box_stats(df, "v", ["g"], large=large).collect(), key=str) for large in (False, True)]
+    assert boxes[0] == boxes[1] and len(boxes[0]) > 5
