@@ -16,7 +16,7 @@ from cairn.operators import inference as I
 from cairn.operators import prepare as PR
 from cairn.operators import regression as R
 from cairn.sources import html as H
-from cairn.session import read_table
+from cairn.session import checkpoint_root, read_table
 
 MONTH_COLS = [f"m{m}" for m in range(1, 13)]
 WIDE_COLS = MONTH_COLS + ["year_avg"]
@@ -52,7 +52,9 @@ def page_wide(pages: DataFrame) -> DataFrame:
 
 def latest_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each station's most recent usable page (latest fetched_at, ties larger page_id)."""
-    wide = page_wide(station_pages(spark, folder))
+    # parsing is the costly part: the parsed rows are stored once for all that read them
+    checkpoint_root(spark)
+    wide = page_wide(station_pages(spark, folder)).checkpoint()
     # a partial aggregate picks the page, so a station with very many stored
     # pages never gathers in one task; the pick has one row per station
     pick = wide.groupBy("station_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("_p"))
