@@ -5,7 +5,7 @@ items. Thresholds are inclusive absolute counts; a fractional support is
 turned into ``min_count = ceiling(support * N)`` in exact decimal arithmetic.
 
 * ``fp_growth`` wraps MLlib's parallel FP-growth (the depth-first miner).
-* ``apriori`` and ``tidsets`` grow itemsets level by level. Each row carries
+* ``apriori`` grows itemsets level by level. Each row carries
   an itemset (prefix) and the part of its basket after the prefix's last
   item (suffix), so extending a level is a row-local ``posexplode`` and
   counting is one partial aggregation; baskets are never joined back.
@@ -18,6 +18,8 @@ turned into ``min_count = ceiling(support * N)`` in exact decimal arithmetic.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from decimal import ROUND_CEILING, Decimal
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
@@ -29,6 +31,8 @@ from cairn.session import checkpoint_root, spread
 # Frequent-itemset tables at most this large are broadcast in joins; the
 # count is checked first and larger tables take a shuffle join instead.
 BROADCAST_ROWS = 200_000
+# Pairs of a node and its ancestor that may travel with the plan (about 2 MB).
+LOOKUP_PAIRS = 50_000
 
 
 def min_count_for(n: int, support: float) -> int:
@@ -157,44 +161,6 @@ def _next_level(rows: DataFrame) -> DataFrame:
                      .alias("suffix"))
 
 
-def level_wise(tx: DataFrame, min_count: int, max_len: int | None = None, keep_rows: bool = False,
-               allowed: DataFrame | None = None):
-    """Grow frequent itemsets level by level.
-
-    Returns (itemsets, rows): itemsets has (items, freq) for every level;
-    rows, when ``keep_rows``, has the (items, tid) containment rows of each
-    frequent itemset. ``allowed`` restricts each level to the given
-    itemsets (a downward-closed family such as another miner's result).
-    """
-    frequent = [i for i, _c in frequent_item_list(tx, min_count)]
-    pruned = prune_to_frequent(tx, frequent)
-    rows = _first_level(pruned)
-    levels, tid_rows = [], []
-    k = 1
-    while True:
-        counts = rows.groupBy("prefix").agg(F.count("*").alias("freq")).where(F.col("freq") >= min_count)
-        if allowed is not None:
-            counts = counts.join(allowed.where(F.size("items") == k).select(F.col("items").alias("prefix")),
-                                 "prefix", "left_semi")
-        counts = _checkpointed(counts)
-        if counts.isEmpty():
-            break
-        levels.append(counts.select(F.col("prefix").alias("items"), "freq"))
-        rows = _checkpointed(_semi_join_keys(rows, counts.select("prefix"), "prefix"))
-        if keep_rows:
-            tid_rows.append(rows.select(F.col("prefix").alias("items"), "tid"))
-        if max_len is not None and k >= max_len:
-            break
-        rows = _next_level(rows.where(F.size("suffix") > 0))
-        k += 1
-    spark = tx.sparkSession
-    itemsets = (_union(levels) if levels else spark.createDataFrame([], "items array<string>, freq bigint"))
-    if not keep_rows:
-        return itemsets, None
-    trows = _union(tid_rows) if tid_rows else spark.createDataFrame([], "items array<string>, tid bigint")
-    return itemsets, trows
-
-
 def _union(frames):
     out = frames[0]
     for f in frames[1:]:
@@ -203,25 +169,17 @@ def _union(frames):
 
 
 def apriori(tx: DataFrame, min_count: int, max_len: int | None = None) -> DataFrame:
-    return level_wise(tx, min_count, max_len)[0]
-
-
-def tidsets(tx: DataFrame, itemsets: DataFrame, max_len: int | None = None) -> DataFrame:
-    """(items array, tid) for every given itemset and basket containing it.
-
-    ``itemsets`` must be downward closed (every subset of a member is a
-    member), as frequent itemsets are.
-    """
-    min_f = itemsets.agg(F.min("freq")).first()[0]
-    if min_f is None:
-        return tx.sparkSession.createDataFrame([], "items array<string>, tid bigint")
-    return level_wise(tx, int(min_f), max_len, keep_rows=True, allowed=itemsets)[1]
-
-
-def baskets_from_tidsets(index: DataFrame) -> DataFrame:
-    """Baskets rebuilt from the single-item entries of a vertical index."""
-    single = index.where(F.size("items") == 1).select("tid", F.col("items")[0].alias("item"))
-    return single.groupBy("tid").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    """Frequent itemsets (items, freq) of up to ``max_len`` items, grown level by level."""
+    rows = _first_level(prune_to_frequent(tx, [i for i, _c in frequent_item_list(tx, min_count)]))
+    levels = []
+    while max_len is None or len(levels) < max_len:
+        counts = _checkpointed(rows.groupBy("prefix").agg(F.count("*").alias("freq")).where(F.col("freq") >= min_count))
+        if counts.isEmpty():
+            break
+        levels.append(counts.select(F.col("prefix").alias("items"), "freq"))
+        kept = _semi_join_keys(rows.where(F.size("suffix") > 0), counts.select("prefix"), "prefix")
+        rows = _checkpointed(_next_level(kept))
+    return _union(levels) if levels else tx.sparkSession.createDataFrame([], "items array<string>, freq bigint")
 
 
 def itemset_support(tx: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -488,19 +446,45 @@ def item_closure(edges: DataFrame, parent: str = "parent", child: str = "child")
         closure, size = grown, new_size
 
 
+def ancestor_lookup(closure: DataFrame, size: int) -> Callable[[Column], Column]:
+    """A function from an item column to the array of the item's ancestors.
+
+    The hierarchy becomes a constant of the plan: an array of ``size`` places
+    with each node at the place of its hash, so that looking an item up reads
+    one place and needs neither a join nor a shuffle.
+    """
+    nodes = closure.groupBy("node").agg(F.collect_set("ancestor").alias("above"))
+    table = [[] for _ in range(size)]
+    for row in nodes.withColumn("place", F.pmod(F.xxhash64("node"), F.lit(size))).collect():
+        table[row["place"]].append({"node": row["node"], "above": row["above"]})
+    known = F.from_json(F.lit(json.dumps(table)), "array<array<struct<node:string,above:array<string>>>>")
+
+    def above(item: Column) -> Column:
+        place = F.get(known, F.pmod(F.xxhash64(item), F.lit(size)).cast("int"))
+        return F.flatten(F.transform(F.filter(place, lambda e: e["node"] == item), lambda e: e["above"]))
+
+    return above
+
+
 def expand_taxonomy(tx: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each basket with its categories: every ancestor of any of its items."""
-    closure = item_closure(edges)
-    if closure.count() <= BROADCAST_ROWS:
-        closure = F.broadcast(closure)
-    ex = tx.select("tid", "items", F.posexplode_outer("items").alias("pos", "node"))
-    j = ex.join(closure, "node", "left")
-    g = j.groupBy("tid").agg(
-        F.first(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("items")), ignorenulls=True).alias("items"),
-        F.array_sort(F.collect_set("ancestor")).alias("categories"))
-    return g.select("tid", "categories",
-                    F.array_sort(F.array_union(F.coalesce("items", F.array().cast("array<string>")),
-                                               "categories")).alias("items_and_categories"))
+    """Each basket with its categories: every ancestor of any of its items.
+
+    A hierarchy of up to ``LOOKUP_PAIRS`` pairs is looked up inside each row;
+    a larger one is joined to the items, with the same result.
+    """
+    closure = item_closure(edges.dropna(subset=["parent", "child"]))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    pairs = closure.count()
+    if pairs <= LOOKUP_PAIRS:
+        above = ancestor_lookup(closure, pairs + 1)
+        found = tx.select("tid", items.alias("items"),
+                          F.array_sort(F.array_distinct(F.flatten(F.transform(items, above)))).alias("categories"))
+    else:
+        rows = tx.select("tid", items.alias("items"), F.monotonically_increasing_id().alias("_row"))
+        nodes = rows.select("tid", "items", "_row", F.explode_outer("items").alias("node")).join(closure, "node", "left")
+        found = nodes.groupBy("_row", "tid", "items").agg(F.array_sort(F.collect_set("ancestor")).alias("categories"))
+    return found.select("tid", "categories",
+                        F.array_sort(F.array_union("items", "categories")).alias("items_and_categories"))
 
 
 def symbol_sets(seqs: Column) -> Column:
@@ -525,11 +509,6 @@ def sequential_patterns(seqs: DataFrame, min_count: int, max_len: int = 10, n: i
     return out.where(F.col("freq") >= min_count)
 
 
-def append_and_mine(base: DataFrame, extra: DataFrame, min_count: int) -> DataFrame:
-    """Append transactions (duplicates kept) and mine again at the same absolute count."""
-    return fp_growth(base.unionByName(extra), min_count)
-
-
 def item_matrix(tx: DataFrame, items) -> DataFrame:
     """One boolean column per given item (in sorted order): does the basket hold it?"""
     return tx.select("tid", *[F.array_contains("items", i).alias(i) for i in sorted(items)])
@@ -548,12 +527,10 @@ def category_itemsets(tx: DataFrame, edges: DataFrame, min_support: float, only=
     Baskets left with no category stay in the denominator. Returns
     (items, size, freq, support).
     """
-    ex = expand_taxonomy(tx, edges)
     cats = F.col("categories")
     if only is not None:
         cats = F.array_intersect(cats, _literal_array(sorted(only)))
-    c = ex.select("tid", cats.alias("items"))
-    n = c.count()
+    c, n = expand_taxonomy(tx, edges).select("tid", cats.alias("items")), tx.count()
     return report(fp_growth(c, min_count_for(n, min_support), n), n)
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import bitmaps, border
 from cairn.operators import patterns as P
 from cairn.session import checkpoint_root, read_table, run_folder
 
@@ -94,14 +95,14 @@ def basket_category_itemsets(spark, folder):
 
 def basket_tidsets(spark, folder, max_len: int = 5):
     tx, n, c, fi = _mine(spark, folder)
-    rows = P.tidsets(tx, fi.where(F.size("items") <= max_len), max_len)
+    rows = bitmaps.tidsets(tx, fi.where(F.size("items") <= max_len))
     return rows.select(P.item_key(F.col("items")).alias("items"), "tid")
 
 
 def baskets_from_tidsets(spark, folder):
-    tx, n, c, fi = _mine(spark, folder)
-    rows = P.tidsets(tx, fi.where(F.size("items") == 1), 1)
-    return P.baskets_from_tidsets(rows)
+    tx = basket_table(spark, folder)
+    counts = P.item_counts(tx).where(F.col("n_baskets") >= P.min_count_for(tx.count(), ITEM_SUPPORT))
+    return bitmaps.baskets_from_tidsets(bitmaps.tidsets(tx, counts.select(F.array("item").alias("items"))))
 
 
 def basket_closed_itemsets(spark, folder):
@@ -148,16 +149,23 @@ def _on_time(spark, folder):
         (F.col("loaded_at") >= F.lit(LATE_FROM)).alias("late"))
 
 
-def baskets_late_remine(spark, folder):
+def baskets_late_remine(spark, folder, counts: str | None = None):
+    """Frequent itemsets before and after the late baskets, at the on-time threshold.
+
+    The on-time counts are written to the new folder ``counts`` (default: one
+    for this run), from which ``border.add_baskets`` can also take up later
+    arrivals. Late baskets are counted alone, and on-time ones are read again
+    only if an itemset becomes frequent.
+    """
     tagged = _on_time(spark, folder)
     base = tagged.where(~F.col("late")).select("tid", "items")
-    n_base = base.count()
-    c = P.min_count_for(n_base, ITEM_SUPPORT)
     late = tagged.where(F.col("late")).select("tid", "items")
-    fb = P.fp_growth(base, c, n_base).withColumnRenamed("freq", "freq_base")
-    fa = P.append_and_mine(base, late, c).withColumnRenamed("freq", "freq_all")
-    out = fb.join(fa, "items", "full_outer")
-    return out.select(P.item_key(F.col("items")).alias("items"), "freq_base", "freq_all")
+    c, path = P.min_count_for(base.count(), ITEM_SUPPORT), counts or run_folder(spark, "itemsets")
+    border.count_with_border(base, c).write.parquet(path)
+    known = spark.read.parquet(path)
+    before = known.where(F.col("freq") >= c).withColumnRenamed("freq", "freq_base")
+    after = border.add_baskets(known, base, late, c).where(F.col("freq") >= c).withColumnRenamed("freq", "freq_all")
+    return before.join(after, "items", "full_outer").select(P.item_key(F.col("items")).alias("items"), "freq_base", "freq_all")
 
 
 def closed_generators_report(spark, folder, generators: str | None = None):
@@ -166,8 +174,8 @@ def closed_generators_report(spark, folder, generators: str | None = None):
     The minimal generators of all baskets, with their closures, are written
     to the new folder ``generators`` (default: one for this run).
 
-    Mines all baskets at c = ceiling(0.01 N_on_time), builds the tidsets of
-    those itemsets, and derives on-time frequencies from the tidsets (every
+    Mines all baskets at c = ceiling(0.01 N_on_time) and takes the on-time
+    frequencies of those itemsets from bitmaps of the on-time baskets (every
     itemset frequent on time is frequent overall, since counts only grow).
     Closedness is tested against one-item extensions in each population.
     """
@@ -177,10 +185,8 @@ def closed_generators_report(spark, folder, generators: str | None = None):
     all_tx = tagged.select("tid", "items")
     fa = P.fp_growth(all_tx, c)
     P.minimal_generators(fa).write.parquet(generators or run_folder(spark, "generators"))
-    rows = P.tidsets(all_tx, fa)
-    late = tagged.select("tid", "late")
-    fb = (rows.join(late, "tid").where(~F.col("late")).groupBy("items").agg(F.count("*").alias("freq"))
-          .where(F.col("freq") >= c))
+    index = bitmaps.item_bitmaps(base.select("tid", "items"))
+    fb = bitmaps.itemset_sizes(bitmaps.intersect(index, fa)).where(F.col("freq") >= c)
     closed_all = P.closed_itemsets(fa).select("items", F.lit(True).alias("closed_all"))
     closed_base = P.closed_itemsets(fb).select("items", F.lit(True).alias("closed_base"))
     out = (closed_all.join(fa.withColumnRenamed("freq", "freq_all"), "items")

@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cairn.operators import bitmaps, border
 from cairn.operators import patterns as P
 
 BASKETS10 = "DFG AG BF CEG BDF CF CEG ABCEG ABF BEG".split()
@@ -82,19 +83,20 @@ def test_lattice_closed_sets_and_tidsets(spark):
     assert fi.count() == 31
     closed = as_dict(P.closed_itemsets(fi))
     assert len(closed) == 21 and closed["ABCDE"] == 1 and closed["BD"] == 6
-    rows = P.tidsets(t, fi)
+    rows = bitmaps.tidsets(t, fi)
     tids = {}
     for r in rows.collect():
         tids.setdefault("".join(r["items"]), set()).add(r["tid"])
     assert tids["A"] == {0, 3, 5, 6, 7, 9} and tids["CE"] == {2, 7, 8, 9} and tids["ABCDE"] == {9}
-    back = {r["tid"]: "".join(r["items"]) for r in P.baskets_from_tidsets(rows).collect()}
+    back = {r["tid"]: "".join(r["items"]) for r in bitmaps.baskets_from_tidsets(rows).collect()}
     assert back == dict(enumerate(LATTICE))
 
 
 def test_append_never_lowers_counts(spark):
     base = tx(spark, LATTICE)
+    known = border.count_with_border(base, 1)
     for extra, expect in ((["C", "E"], {"C": 9, "E": 6, "CE": 4}), (["CE"], {"C": 9, "E": 6, "CE": 5})):
-        got = as_dict(P.append_and_mine(base, tx(spark, extra, start=100), 1))
+        got = as_dict(border.add_baskets(known, base, tx(spark, extra, start=100), 1))
         for k, v in expect.items():
             assert got[k] == v
         before = as_dict(P.fp_growth(base, 1))
@@ -111,7 +113,9 @@ def test_clean_items_and_support(spark):
     assert s == {("SKU-1", "SKU-2"): 1, ("SKU-1", "SKU-9"): 0}
 
 
-def test_taxonomy_expansion_three_levels(spark):
+@pytest.mark.parametrize("pairs", [50_000, 0])
+def test_taxonomy_expansion_three_levels(spark, monkeypatch, pairs):
+    monkeypatch.setattr(P, "LOOKUP_PAIRS", pairs)
     edges = spark.createDataFrame([("dept", "cat"), ("cat", "shelf"), ("shelf", "X"), ("promo", "X"),
                                    ("dept", "cat")], "parent string, child string")
     t = spark.createDataFrame([(1, ["X"]), (2, ["Y"]), (3, [])], "tid bigint, items array<string>")
@@ -119,6 +123,9 @@ def test_taxonomy_expansion_three_levels(spark):
     assert out[1][0] == ["cat", "dept", "promo", "shelf"]
     assert out[1][1] == ["X", "cat", "dept", "promo", "shelf"]
     assert out[2] == ([], ["Y"]) and out[3] == ([], [])
+    bare = P.expand_taxonomy(t, edges.limit(0)).collect()
+    assert sorted((r["tid"], r["categories"], r["items_and_categories"]) for r in bare) == [
+        (1, [], ["X"]), (2, [], ["Y"]), (3, [], [])]
 
 
 def test_dna_sets_and_sequences(spark):
