@@ -22,7 +22,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Notices that may be slightly changed, with the label each gives (at most 60 words).
+#: Notices that may be slightly changed, with the label each gives.
 NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -38,6 +38,7 @@ NOTICES = {
 }
 COVERED = 0.8  # least share of a notice's word pairs
 SHIFT = 3      # words by which neighbouring diagonals may differ
+MASK = 62      # word pairs of a template that one number keeps as bits
 
 
 def template_pairs(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
@@ -46,8 +47,8 @@ def template_pairs(spark, phrases: dict[str, str], notices: dict[str, str]) -> D
     for exact, texts in ((True, phrases), (False, notices)):
         for text, label in texts.items():
             words = text.split()
-            if not 2 <= len(words) <= 60:
-                raise ValueError(f"a template has 2 to 60 words: {text!r}")
+            if len(words) < 2:
+                raise ValueError(f"a template has at least two words: {text!r}")
             rows += [(f"{text}|{label}", label, exact, len(words) - 1, k, a, b)
                      for k, (a, b) in enumerate(zip(words, words[1:]))]
     table = spark.createDataFrame(rows, "template string, label string, exact boolean, pairs int, place int, "
@@ -74,20 +75,23 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.posexplode_outer(F.arrays_zip(F.col("w").alias("a"), F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))).alias("b")))
         .alias("at", "pair"))
     pairs = pairs.select("doc_id", "row", "n_words", "at", F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
-    known = template_pairs(docs.sparkSession, PHRASES if phrases is None else phrases,
-                           NOTICES if notices is None else notices)
+    phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
+    known = template_pairs(docs.sparkSession, phrases, notices)
+    longest = max((len(text.split()) for text in (*phrases, *notices)), default=0)
+    masks = [f"seen{k}" for k in range(longest // MASK + 1)]
     same = (F.xxhash64("a", "b") == known["hash"]) & (F.col("a") == known["first"]) & (F.col("b") == known["second"])
     hits = pairs.join(F.broadcast(known), same, "left").where("template IS NOT NULL OR coalesce(at, 0) = 0")
     diagonals = hits.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs",
                              (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.expr("bit_or(shiftleft(1L, place))").alias("seen"),
+        *[F.expr(f"bit_or(if(place div {MASK} = {k}, shiftleft(1L, place % {MASK}), 0L))").alias(mask)
+          for k, mask in enumerate(masks)],
         F.min("at").alias("low"), F.max("at").alias("high"))
     order = W.partitionBy("row", "template").orderBy("diagonal")
     new = (F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT) | F.col("exact")
     runs = diagonals.withColumn("run", F.sum(F.coalesce(new, F.lit(True)).cast("int")).over(order))
     spans = runs.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs", "run").agg(
-        F.expr("bit_count(bit_or(seen))").alias("seen"), F.min("low").alias("low"), F.max("high").alias("high"),
-        F.min("diagonal").alias("start"))
+        F.expr(" + ".join(f"bit_count(bit_or({mask}))" for mask in masks)).alias("seen"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.min("diagonal").alias("start"))
     share = F.col("seen") / F.col("pairs")
     fits = F.when(F.col("exact"), F.col("seen") == F.col("pairs")).otherwise(
         (share >= COVERED) & (F.col("high") - F.col("low") < F.col("pairs") + SHIFT))
