@@ -89,6 +89,24 @@ def link_keys(prints: np.ndarray) -> list[np.ndarray]:
     return [np.unique(row) for row in np.concatenate(parts, axis=1)]
 
 
+def near_prints(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs (a, b) of ids whose fingerprints differ in at most ``max_bits`` bits.
+
+    ``distinct`` has each fingerprint ``fp`` once, with one id as ``first``.
+    A fingerprint gets dozens of keys, which Spark's size estimates do not
+    count, so the keyed tables are always joined by a shuffle, never broadcast.
+    """
+    @F.pandas_udf("array<long>")
+    def keys(values: pd.Series) -> pd.Series:
+        return pd.Series(link_keys(values.to_numpy().astype(np.int64).view(np.uint64)))
+
+    keyed = distinct.where("first IS NOT NULL").select("fp", "first", F.explode(keys("fp")).alias("key"))
+    left, right = keyed.alias("l"), keyed.hint("merge").alias("r")
+    near = (F.col("l.key") == F.col("r.key")) & (F.col("l.fp") < F.col("r.fp")) & (
+        F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= max_bits)
+    return left.join(right, near).select(F.col("l.first").alias("a"), F.col("r.first").alias("b"))
+
+
 def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                        max_bits: int = 3) -> DataFrame:
     """Fingerprint and near-duplicate class of every row.
@@ -108,18 +126,9 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         values = np.array([fingerprint(t, shingle) for t in texts], np.uint64)
         return pd.Series(values.view(np.int64))
 
-    @F.pandas_udf("array<long>")
-    def keys(values: pd.Series) -> pd.Series:
-        return pd.Series(link_keys(values.to_numpy().astype(np.int64).view(np.uint64)))
-
     rows = stored(ready(docs).select(F.col(id_col).alias("doc_id"), prints(F.col(text_col)).alias("fp")))
     distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    keyed = distinct.where("first IS NOT NULL").select("fp", "first", F.explode(keys("fp")).alias("key"))
-    left, right = keyed.alias("l"), keyed.alias("r")
-    near = (F.col("l.key") == F.col("r.key")) & (F.col("l.fp") < F.col("r.fp")) & (
-        F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= max_bits)
-    links = left.join(right, near).select(F.col("l.first").alias("a"), F.col("r.first").alias("b"))
-    classes = distinct.join(components(links), distinct["first"] == F.col("node"), "left").select(
+    classes = distinct.join(components(near_prints(distinct, max_bits)), distinct["first"] == F.col("node"), "left").select(
         F.col("fp").alias("_fp"), F.coalesce("component", "first").alias("component_id"))
     return rows.join(classes, rows["fp"] == classes["_fp"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

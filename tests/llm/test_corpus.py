@@ -49,6 +49,13 @@ def test_simhash(docs, empty):
     assert simhash.simhash_duplicates(empty).count() == 0
 
 
+def test_fuzzy_keys_are_not_broadcast(spark):
+    links = simhash.near_prints(spark.range(500).selectExpr("xxhash64(id) AS fp", "id AS first"), 3)
+    assert links.count() == 0
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fuzzy_keys_meet_for_all_small_distances():
     draw = np.random.default_rng(5)
     prints = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)
