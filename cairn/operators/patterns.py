@@ -22,11 +22,14 @@ import json
 from collections.abc import Callable
 from decimal import ROUND_CEILING, Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.session import checkpoint_root, spread
+from cairn.session import checkpoint_root, ship_package, spread
 
 # Frequent-itemset tables at most this large are broadcast in joins; the
 # count is checked first and larger tables take a shuffle join instead.
@@ -495,18 +498,83 @@ def symbol_sets(seqs: Column) -> Column:
 
 def sequential_patterns(seqs: DataFrame, min_count: int, max_len: int = 10, n: int | None = None,
                         column: str = "sequence") -> DataFrame:
-    """Frequent subsequences (gaps allowed, counted once per sequence) by PrefixSpan.
+    """Frequent subsequences (gaps allowed, counted once per sequence).
 
     ``column`` holds array<array<string>> (a sequence of itemsets). Output:
-    (sequence, freq).
+    (sequence, freq). Where every itemset is a single item the patterns grow
+    in place (``symbol_patterns``); others are mined by MLlib's PrefixSpan,
+    which writes each sequence anew for every short pattern that it holds.
     """
     n = seqs.count() if n is None else n
     if n == 0:
         return seqs.sparkSession.createDataFrame([], "sequence array<array<string>>, freq bigint")
+    rows = spread(seqs.select(column))
+    if rows.where(F.exists(column, lambda e: F.size(e) != 1)).isEmpty():
+        found = symbol_patterns(rows.select(F.flatten(column).alias("symbols")), min_count, max_len)
+        return found.select(F.transform("symbols", lambda s: F.array(s)).alias("sequence"), "freq")
     ps = PrefixSpan(minSupport=_support_arg(min_count, n), maxPatternLength=max_len,
                     maxLocalProjDBSize=32000000, sequenceCol=column)
-    out = ps.findFrequentSequentialPatterns(spread(seqs.select(column)))
-    return out.where(F.col("freq") >= min_count)
+    return ps.findFrequentSequentialPatterns(rows).where(F.col("freq") >= min_count)
+
+
+def next_places(codes: np.ndarray, ends: np.ndarray, m: int) -> np.ndarray:
+    """For each place of joined sequences and each of ``m`` symbols, the place after its next occurrence.
+
+    Every sequence is followed by one -1, at ``ends``; 0 means that the
+    symbol does not occur in the rest of the sequence.
+    """
+    end = np.repeat(ends, np.diff(ends, prepend=-1))
+    table = np.zeros((len(codes), m), np.int64)
+    for c in range(m):
+        after = np.where(codes == c, np.arange(1, len(codes) + 1), len(codes) + 1)
+        after = np.minimum.accumulate(after[::-1])[::-1]
+        table[:, c] = np.where(after <= end, after, 0)
+    return table
+
+
+def symbol_patterns(rows: DataFrame, min_count: int, max_len: int) -> DataFrame:
+    """Frequent subsequences (symbols, freq) of the arrays in ``symbols``, grown by one symbol at a time.
+
+    Each pass follows the frequent patterns through every sequence, from one
+    first match to the next, and counts their extensions inside the task.
+    Only these counts are shuffled, and no part of a sequence is copied.
+    """
+    spark, kept = rows.sparkSession, _checkpointed(rows)
+    ship_package(spark)
+    single = kept.select(F.explode(F.array_distinct("symbols")).alias("s")).groupBy("s").count()
+    # at most (all symbols of all sequences) / min_count
+    names = sorted(r["s"] for r in single.where(F.col("count") >= min_count).collect())
+    m, steps, level, found = len(names), [], [()], []
+
+    def count(batches):
+        known, total = pa.array(names, pa.string()), np.zeros((len(level), m), np.int64)
+        for batch in batches:
+            lists = batch.column(0)
+            codes = pc.index_in(lists.flatten(), known).fill_null(m).to_numpy(zero_copy_only=False)
+            sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            codes, ends = np.insert(codes, np.cumsum(sizes), -1), np.cumsum(sizes + 1) - 1
+            table, todo = next_places(codes, ends, m), [(0, 0, ends - sizes)]
+            while todo:
+                depth, node, places = todo.pop()
+                after = table[places]
+                if depth == len(steps):
+                    total[node] += np.count_nonzero(after, axis=0)
+                    continue
+                for c in np.flatnonzero(steps[depth][node] >= 0):
+                    todo.append((depth + 1, steps[depth][node, c], after[after[:, c] > 0, c]))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], ["at", "freq"])
+
+    while names and level and len(steps) < max_len:
+        counts = kept.mapInArrow(count, "at long, freq long").groupBy("at").agg(F.sum("freq").alias("freq"))
+        rows_found = sorted(counts.where(F.col("freq") >= min_count).collect())
+        step = np.full((len(level), m), -1, np.int64)
+        for i, (at, _freq) in enumerate(rows_found):
+            step[at // m, at % m] = i
+        level = [(*level[at // m], names[at % m]) for at, _freq in rows_found]
+        found += [(list(p), freq) for p, (_at, freq) in zip(level, rows_found)]
+        steps.append(step)
+    return spark.createDataFrame(found, "symbols array<string>, freq bigint")
 
 
 def item_matrix(tx: DataFrame, items) -> DataFrame:

@@ -145,6 +145,22 @@ def test_dna_sets_and_sequences(spark):
     assert len(ps2) == 69 and sorted(p for p in ps2 if len(p) == 5) == ["TCGGT", "TCTGT"]
 
 
+def test_symbol_sequences_grow_without_copies(spark, monkeypatch):
+    draw = random.Random(2)
+    rows = [("".join(draw.choices("ACGT", k=draw.randrange(12))),) for _ in range(80)] + [("",), ("A",)]
+    letters = F.filter(F.split("s", ""), lambda c: c != "")
+    seqs = spark.createDataFrame(rows, "s string").select(F.transform(letters, lambda c: F.array(c)).alias("sequence"))
+    # one sequence with a set of two items: all are then mined by PrefixSpan
+    mixed = seqs.unionByName(spark.createDataFrame([([["X", "Y"]],)], "sequence array<array<string>>"))
+
+    def mined(table):
+        return {("".join(x for e in r["sequence"] for x in e), r["freq"]) for r in P.sequential_patterns(table, 9, 4).collect()}
+
+    want = mined(mixed)
+    monkeypatch.setattr(P, "PrefixSpan", None)
+    assert mined(seqs) == want and any(len(p) == 4 for p, _ in want)
+
+
 def random_baskets(spark, seed, n=300):
     # made-up baskets with items that imply each other
     draw = random.Random(seed)
