@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from cairn.operators import prepare as PR
+from cairn.sources import csv as CSV
 from cairn.sources import html as H
 
 # A made-up page for the test: a commented-out table, a script string holding
@@ -52,3 +53,11 @@ def test_top_values_ties_and_nulls(spark):
     assert top == [(1, "a", 2), (2, "b", 2)]
     kept = PR.keep_top_values(df, "z", 2).count()
     assert kept == 4
+
+
+def test_csv_files_hold_few_rows_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(CSV, "FILE_ROWS", 10)
+    rows = [(i, f"line {i}\nnext, \"quoted\"") for i in range(35)]
+    CSV.write_csv(spark.createDataFrame(rows, "n int, t string").coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 4
+    assert sorted(map(tuple, CSV.read_csv(spark, str(tmp_path / "out")).collect())) == rows
