@@ -17,11 +17,14 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.boosting import binned, cut_points, grow, sigmoid
-from cairn.llm.common import bounded_sample, ready, stored
+from cairn.llm.boosting import sigmoid
+from cairn.llm.common import ready, stored
+from cairn.session import fixed_layout, run_folder
 
 KINDS = ["email", "ip", "card", "phone", "secret", "number"]  # the last two come from the model
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -34,7 +37,7 @@ GROUPS = re.compile(r"[0-9][0-9 ().-]{5,}+")
 NAMES = re.compile(r"(?:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,2}[:=]\s{0,2}[\"']?$", re.I)
 FEATURES = ["length", "digits", "letters", "capitals", "distinct", "separators", "switches", "assigned", "quoted",
             "after_space", "word_before", "ends_text"]
-TREES, RATE, PRECISION = 40, 0.2, 0.95
+TREES, RATE, PRECISION, STEPS = 40, 0.2, 0.95, 10_000
 
 
 def luhn(digits: str) -> bool:
@@ -108,44 +111,59 @@ def describe(text: str, start: int, end: int) -> list[float]:
 
 
 class SpanModel:
-    """Boosted trees with the score from which a span is taken."""
+    """Boosted trees with the score from which a span is taken.
 
-    def __init__(self, values: np.ndarray, labels: np.ndarray):
-        self.cuts, self.trees, self.least = cut_points(values), [], 2.0
-        held = np.arange(len(labels)) % 3 == 0
-        if len(set(labels[~held].tolist())) < 2 or not held.any():
+    ``rows`` has every candidate: f, y and ``held``, true for those kept out
+    of training. All others train the trees, and all held ones set the score:
+    the lowest, in steps of 1 / ``STEPS``, from which enough spans are right.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.trees, self.least = [], 2.0
+        seen = {(r["held"], r["y"]) for r in rows.select("held", "y").distinct().collect()}
+        if not {(False, 0), (False, 1)} <= seen or len(seen) == 2:
             return
-        bins, y, total = binned(values[~held], self.cuts), labels[~held], np.zeros((~held).sum())
-        for _ in range(TREES):
-            p = sigmoid(total)
-            tree = grow(bins, p - y, p * (1 - p), range(values.shape[1]), 3)
-            move = np.zeros(len(y))
-            tree.apply(bins, move, np.arange(len(y)))
-            total += RATE * move
-            self.trees.append(tree)
-        order = np.argsort(-(scores := self.score(values[held])))
-        right = np.cumsum(labels[held][order]) / np.arange(1, held.sum() + 1)
-        good = np.flatnonzero(right >= PRECISION)
-        if len(good):
-            self.least = float(max(scores[order][good[-1]], 0.5))
+        train = rows.where("NOT held").select("f", F.col("y").cast("double").alias("label"))
+        train = fixed_layout(train, train.count()).select(array_to_vector("f").alias("features"), "label")
+        model = GBTClassifier(maxIter=TREES, stepSize=RATE, maxDepth=3, minInstancesPerNode=5, seed=1).fit(train)
+        path = run_folder(rows.sparkSession, "spans")
+        model.save(path)
+        # at most 15 nodes a tree
+        nodes = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*").select(
+            "treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex",
+            F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("border")).toPandas().sort_values(["treeID", "id"])
+        self.trees = [(w, *(g[c].to_numpy() for c in ("prediction", "leftChild", "rightChild", "featureIndex", "border")))
+                      for w, (_, g) in zip(model.treeWeights, nodes.groupby("treeID"))]
+
+        @F.pandas_udf("int")
+        def step(f: pd.Series) -> pd.Series:
+            return pd.Series(np.floor(self.score(np.array(f.tolist(), float).reshape(-1, len(FEATURES))) * STEPS).astype(np.int32))
+
+        counts = rows.where("held").groupBy(step("f").alias("step")).agg(F.sum("y").alias("right"), F.count("*").alias("n"))
+        right = total = 0
+        for r in sorted(counts.collect(), reverse=True):
+            right, total = right + r["right"], total + r["n"]
+            if right >= PRECISION * total:
+                self.least = max(r["step"] / STEPS, 0.5)
 
     def score(self, values: np.ndarray) -> np.ndarray:
         total = np.zeros(len(values))
-        for tree in self.trees:
-            move = np.zeros(len(values))
-            tree.apply(binned(values, self.cuts), move, np.arange(len(values)))
-            total += RATE * move
-        return sigmoid(total)
+        for weight, value, left, right, column, border in self.trees:
+            at = np.zeros(len(values), np.int64)
+            while (inner := np.flatnonzero(left[at] >= 0)).size:
+                node = at[inner]
+                at[inner] = np.where(values[inner, column[node]] <= border[node], left[node], right[node])
+            total += weight * value[at]
+        return sigmoid(2 * total)
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All spans of personal data in every whole text.
 
     Returns doc_id and spans, an array of (start, kind, end) in code points
     (end exclusive) sorted by start and the order of ``KINDS``; ``kind`` is
     its index. Strict matches always stay; the model adds spans that overlap
-    none of them. It learns from at most ``sample_rows`` candidates, a fixed
-    pseudo-random choice. Null and empty texts give an empty array; rows
+    none of them. It learns from all candidates. Null and empty texts give an empty array; rows
     that repeat an id, or have none, are judged one by one.
     """
     span = "struct<start:int,kind:int,end:int>"
@@ -167,10 +185,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return pd.DataFrame(rows, columns=["strict", "loose", "f", "y"])
 
     rows = stored(ready(docs).select(F.col(id_col).alias("doc_id"), propose(F.col(text_col)).alias("p")).select("doc_id", "p.*"))
-    found = rows.select("doc_id", F.posexplode(F.arrays_zip("f", "y")))
-    chosen = bounded_sample(found, sample_rows, "doc_id", "pos").select("doc_id", "pos", "col.f", "col.y").toPandas()
-    chosen = chosen.sort_values(["doc_id", "pos"]).sample(frac=1, random_state=1)
-    model = SpanModel(np.array(chosen["f"].tolist(), float).reshape(-1, len(FEATURES)), chosen["y"].to_numpy(float))
+    found = rows.select("doc_id", F.posexplode(F.arrays_zip("f", "y"))).select(
+        "col.f", "col.y", (F.pmod(F.xxhash64("doc_id", "pos"), F.lit(3)) == 0).alias("held"))
+    model = SpanModel(found)
 
     @F.pandas_udf("array<boolean>")
     def taken(loose: pd.Series, f: pd.Series) -> pd.Series:

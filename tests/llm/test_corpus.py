@@ -150,6 +150,18 @@ def test_personal_data(docs, empty):
     assert pii.personal_data(empty).count() == 0
 
 
+def test_span_model_learns_from_all_candidates(spark):
+    # made-up candidates: one rule for most of them, the opposite for a rare kind
+    draw = np.random.default_rng(4)
+    f = draw.random((3000, len(pii.FEATURES))).round(3)
+    f[:, 1] = np.arange(3000) % 50 == 7
+    y = ((f[:, 0] > 0.5) != (f[:, 1] == 1)).astype(int)
+    rows = [(a.tolist(), int(b), i % 3 == 0) for i, (a, b) in enumerate(zip(f, y))]
+    model = pii.SpanModel(spark.createDataFrame(rows, "f array<double>, y int, held boolean"))
+    said = model.score(f) >= model.least
+    assert 0.5 <= model.least < 1 and (said == y).mean() > 0.98 and (said == y)[f[:, 1] == 1].mean() > 0.9
+
+
 def test_overlap_of_spans():
     draw = random.Random(8)
     for _ in range(200):
