@@ -578,8 +578,27 @@ def symbol_patterns(rows: DataFrame, min_count: int, max_len: int) -> DataFrame:
 
 
 def item_matrix(tx: DataFrame, items) -> DataFrame:
-    """One boolean column per given item (in sorted order): does the basket hold it?"""
-    return tx.select("tid", *[F.array_contains("items", i).alias(i) for i in sorted(items)])
+    """One boolean column per given item (in sorted order): does the basket hold it?
+
+    A basket's few items are marked in a table of its batch, so no item is
+    searched for in every basket. Baskets without an item list get nulls.
+    """
+    ship_package(tx.sparkSession)
+    names = sorted(items)
+    tid = tx.schema["tid"].dataType.simpleString()
+    known = pa.array(names, pa.string())
+
+    def mark(batches):
+        for batch in batches:
+            baskets = batch.column("items")
+            places = pc.list_parent_indices(baskets).to_numpy(zero_copy_only=False)
+            codes = pc.fill_null(pc.index_in(pc.list_flatten(baskets).cast(pa.string()), known), -1).to_numpy(zero_copy_only=False)
+            held = np.zeros((len(names), len(batch)), bool)
+            held[codes[codes >= 0], places[codes >= 0]] = True
+            none = baskets.is_null().to_numpy(zero_copy_only=False) if baskets.null_count else None
+            yield pa.RecordBatch.from_arrays([batch.column("tid"), *[pa.array(h, mask=none) for h in held]], ["tid", *names])
+
+    return tx.select("tid", "items").mapInArrow(mark, f"tid {tid}" + "".join(f", `{i.replace('`', '``')}` boolean" for i in names))
 
 
 def sort_itemsets(itemsets: DataFrame, name: str = "pos") -> DataFrame:

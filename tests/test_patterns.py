@@ -195,3 +195,12 @@ def test_items_that_always_occur_together(spark):
 def test_growth_without_frequent_items(spark):
     tx = spark.createDataFrame([(1, ["a"]), (2, [])], "tid long, items array<string>")
     assert P.mine_closed(tx, 2).collect() == [] and P.mine_generators(tx, 2).collect() == []
+
+
+def test_item_matrix_marks_items_without_a_search_per_column(spark):
+    rows = [(1, ["a", "c`d"]), (2, []), (3, None), (4, ["b", "z"])]
+    out = P.item_matrix(spark.createDataFrame(rows, "tid long, items array<string>"), ["c`d", "b", "a"])
+    assert out.columns == ["tid", "a", "b", "c`d"]
+    assert sorted(map(tuple, out.collect())) == [
+        (1, True, False, True), (2, False, False, False), (3, None, None, None), (4, False, True, False)]
+    assert "array_contains" not in out._jdf.queryExecution().toString()
