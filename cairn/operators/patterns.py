@@ -4,7 +4,8 @@ Transactions are rows ``(tid, items array<string>)`` with sorted, distinct
 items. Thresholds are inclusive absolute counts; a fractional support is
 turned into ``min_count = ceiling(support * N)`` in exact decimal arithmetic.
 
-* ``fp_growth`` wraps MLlib's parallel FP-growth (the depth-first miner).
+* ``fp_growth`` grows itemsets depth first, from the conditional baskets of
+  each item.
 * ``apriori`` grows itemsets level by level. Each row carries
   an itemset (prefix) and the part of its basket after the prefix's last
   item (suffix), so extending a level is a row-local ``posexplode`` and
@@ -19,13 +20,15 @@ turned into ``min_count = ceiling(support * N)`` in exact decimal arithmetic.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from decimal import ROUND_CEILING, Decimal
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,9 @@ from cairn.session import checkpoint_root, ship_package, spread
 BROADCAST_ROWS = 200_000
 # Pairs of a node and its ancestor that may travel with the plan (about 2 MB).
 LOOKUP_PAIRS = 50_000
+# Baskets times frequent items that a task marks at a time.
+BLOCK = 1 << 25
+CONDITIONAL = pa.schema([("item", pa.int32()), ("others", pa.binary()), ("bits", pa.binary())])
 
 
 def min_count_for(n: int, support: float) -> int:
@@ -82,15 +88,79 @@ def report(itemsets: DataFrame, n: int) -> DataFrame:
 
 
 def fp_growth(tx: DataFrame, min_count: int, n: int | None = None) -> DataFrame:
-    """All frequent itemsets (items sorted array, freq) by MLlib's parallel FP-growth."""
-    n = tx.count() if n is None else n
-    if n == 0:
-        return tx.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-    model = FPGrowth(itemsCol="items", minSupport=_support_arg(min_count, n),
-                     minConfidence=1.0).fit(spread(tx.select("items")))
-    out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
-    # the model extracts itemsets anew for every reader, so they are written once
-    return _checkpointed(out.where((F.size("items") > 0) & (F.col("freq") >= min_count)))
+    """All frequent itemsets (items sorted array, freq) by parallel FP-growth.
+
+    Items are ranked by falling support. The baskets of each item, cut to the
+    items ranked before it, go to one task, which grows all itemsets that end
+    in the item, depth first. These conditional baskets are bitmaps instead of
+    a prefix tree: a bit for each of them and each item, so a task gets at most
+    as many bits as the baskets have entries (26 MB for 200 million). ``n`` is
+    the number of baskets, if known: with none there is nothing to count.
+    """
+    spark = tx.sparkSession
+    ranked = [] if n == 0 else frequent_item_list(tx, min_count)
+    if not ranked:
+        return spark.createDataFrame([], "items array<string>, freq bigint")
+    ship_package(spark)
+    names, size = [item for item, _count in ranked], max(1, BLOCK // len(ranked))
+
+    def deal(batches):
+        known = pa.array(names, pa.string())
+        for batch in batches:
+            for start in range(0, len(batch), size):
+                baskets = batch.column(0).slice(start, size)
+                codes = pc.fill_null(pc.index_in(pc.list_flatten(baskets), known), -1).to_numpy(zero_copy_only=False)
+                held = np.zeros((len(names), len(baskets)), bool)
+                held[codes[codes >= 0], pc.list_parent_indices(baskets).to_numpy(zero_copy_only=False)[codes >= 0]] = True
+                yield pa.RecordBatch.from_pylist([
+                    {"item": i, "others": np.flatnonzero(own.any(axis=1)).astype(np.int32).tobytes(),
+                     "bits": np.packbits(own[own.any(axis=1)], axis=1).tobytes()}
+                    for i in range(1, len(names)) for own in [held[:i, held[i]]] if own.any()], CONDITIONAL)
+
+    def grow(batches):
+        pieces = ((item, np.frombuffer(others, np.int32), np.frombuffer(bits, np.uint8).reshape(len(others) // 4, -1))
+                  for batch in batches for item, others, bits in zip(*(c.to_pylist() for c in batch.columns)))
+        found = (([names[i] for i in items], freq) for item, own in groupby(pieces, key=itemgetter(0))
+                 for items, freq in grown_itemsets(item, [p[1:] for p in own], min_count))
+        while rows := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.string())),
+                                              pa.array([r[1] for r in rows], pa.int64())], ["items", "freq"])
+
+    dealt = tx.select("items").mapInArrow(deal, "item int, others binary, bits binary")
+    larger = dealt.repartition(len(names), "item").sortWithinPartitions("item").mapInArrow(grow, "items array<string>, freq bigint")
+    single = spark.createDataFrame([([item], count) for item, count in ranked], "items array<string>, freq bigint")
+    # every reader would mine anew, so the itemsets are written once
+    return _checkpointed(single.unionByName(larger.select(F.array_sort("items").alias("items"), "freq")))
+
+
+def grown_itemsets(last: int, pieces: list[tuple[np.ndarray, np.ndarray]], min_count: int) -> Iterator[tuple[list[int], int]]:
+    """Frequent itemsets of two items or more that end in ``last``, from its conditional baskets.
+
+    Each piece has the items found in some of the baskets, and for each of
+    them a row of bits, one per basket.
+    """
+    counts = np.zeros(last, np.int64)
+    for others, bits in pieces:
+        counts[others] += np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    kept = np.flatnonzero(counts >= min_count)
+    width = sum(bits.shape[1] for _others, bits in pieces)
+    held, at = np.zeros((len(kept), -(-width // 8) * 8), np.uint8), 0
+    for others, bits in pieces:
+        mine = counts[others] >= min_count
+        held[np.searchsorted(kept, others[mine]), at:at + bits.shape[1]] = bits[mine]
+        at += bits.shape[1]
+
+    def below(items: list[int], kept: np.ndarray, counts: np.ndarray, held: np.ndarray):
+        for k, item in enumerate(kept.tolist()):
+            yield [*items, item], int(counts[k])
+            if k:
+                both = held[:k] & held[k]
+                number = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+                more = number >= min_count
+                if more.any():
+                    yield from below([*items, item], kept[:k][more], number[more], both[more])
+
+    yield from below([last], kept, counts[kept], held.view(np.uint64))
 
 
 def item_counts(tx: DataFrame) -> DataFrame:

@@ -204,3 +204,11 @@ def test_item_matrix_marks_items_without_a_search_per_column(spark):
     assert sorted(map(tuple, out.collect())) == [
         (1, True, False, True), (2, False, False, False), (3, None, None, None), (4, False, True, False)]
     assert "array_contains" not in out._jdf.queryExecution().toString()
+
+
+def test_fp_growth_with_baskets_of_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(P, "BLOCK", 60)  # ten baskets at a time
+    rnd = random.Random(4)
+    strings = ["".join(sorted(set(rnd.choices("ABCDEF", weights=[9, 7, 6, 5, 3, 2], k=rnd.randint(0, 9))))) for _ in range(700)]
+    t = tx(spark, strings).repartition(3)
+    assert as_dict(P.fp_growth(t, 40)) == brute(strings, 40)
